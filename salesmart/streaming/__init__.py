@@ -1,0 +1,6 @@
+"""Streaming entry points.
+
+The pipeline is batch-only: exports are landed whole and every layer table is replaced
+whole on each run, so there is no watermark, window or streaming state to keep. This
+package is intentionally empty; the batch jobs live in ``salesmart.plans``.
+"""
