@@ -44,6 +44,29 @@ def null_tokens(c: Column) -> Column:
     return F.when(~is_missing_token(c), c)
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# ``MISSING_TOKENS`` as an SQL list, for expressions written as SQL text.
+MISSING_TOKENS_SQL_LIST = "(" + ", ".join(_sql_text(t) for t in MISSING_TOKENS) + ")"
+
+
+def quote_name(name: str) -> str:
+    """A column name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def null_tokens_sql(expression: str) -> str:
+    """:func:`null_tokens` as SQL text over the SQL ``expression``.
+
+    Building a projection from SQL text costs one round trip to the JVM per table, where
+    composing ``Column`` objects costs one per literal; for wide tables that is the
+    difference between milliseconds and seconds of planning.
+    """
+    return f"CASE WHEN {expression} IN {MISSING_TOKENS_SQL_LIST} THEN NULL ELSE {expression} END"
+
+
 def nan_to_null(c: Column) -> Column:
     """NULL for a floating-point NaN, so that a double column holds SQL NULL only."""
     return F.nanvl(c, F.lit(None).cast("double"))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.lines import LINE_AMOUNT
+from salesmart.operators.mart import MART_CTES_SQL
+from salesmart.operators.specs import BRONZE_CUSTOMERS_SQL, SILVER_CTES_SQL
 
 # The eight relationships of the entity model: (child table, column, parent table, column).
 RELATIONSHIPS: tuple[tuple[str, str, str, str], ...] = (
@@ -117,3 +119,38 @@ def relationship_orphans(
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw exports.
+
+
+UNATTRIBUTED_ORDERS_SQL = f"""{SILVER_CTES_SQL},
+bronze_customers AS ({BRONZE_CUSTOMERS_SQL}),
+accounts AS (SELECT customer_id, bool_or(customer_unique_id IS NOT NULL) AS has_person
+             FROM silver_customers GROUP BY customer_id)
+SELECT o.order_id, o.customer_id,
+       CASE WHEN o.customer_id IS NULL THEN 'no_account'
+            WHEN a.customer_id IS NOT NULL THEN 'null_person'
+            WHEN EXISTS (SELECT 1 FROM bronze_customers b WHERE b.customer_id = o.customer_id)
+                 THEN 'account_not_kept'
+            ELSE 'unknown_account' END AS reason
+FROM silver_orders o LEFT JOIN accounts a ON o.customer_id = a.customer_id
+WHERE coalesce(a.has_person, false) = false"""
+
+SPEND_RECONCILIATION_SQL = f"""{MART_CTES_SQL}
+SELECT CAST(coalesce((SELECT sum(CAST(total_gasto AS DECIMAL(38,2))) FROM mart), 0) AS DOUBLE) AS mart_spend,
+       CAST(coalesce((SELECT sum(line_amount) FROM order_lines WHERE customer_unique_id IS NOT NULL), 0) AS DOUBLE)
+           AS attributed_spend,
+       CAST(coalesce((SELECT sum(line_amount) FROM order_lines WHERE customer_unique_id IS NULL), 0) AS DOUBLE)
+           AS unattributed_spend,
+       CAST(coalesce((SELECT sum(line_amount) FROM order_lines), 0) AS DOUBLE) AS all_spend"""
+
+RELATIONSHIP_ORPHANS_SQL = f"{SILVER_CTES_SQL}\n" + " UNION ALL ".join(
+    f"SELECT '{relationship_name(c, col, p, pcol)}' AS relationship, "
+    f"CAST((SELECT count(*) FROM silver_{c.removeprefix('shop_')}) AS BIGINT) AS child_rows, "
+    f"CAST((SELECT count(*) FROM silver_{c.removeprefix('shop_')} WHERE {col} IS NULL) AS BIGINT) AS null_keys, "
+    f"CAST((SELECT count(*) FROM silver_{c.removeprefix('shop_')} x WHERE x.{col} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM silver_{p.removeprefix('shop_')} y WHERE y.{pcol} = x.{col})) AS BIGINT) AS orphan_rows"
+    for c, col, p, pcol in RELATIONSHIPS
+)

@@ -14,7 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from salesmart.functions.nulls import MISSING_TOKENS
+from salesmart.functions.nulls import MISSING_TOKENS, quote_name
+from salesmart.operators.mart import MART_CTES_SQL, MART_SCHEMA
+from salesmart.operators.specs import (
+    BRONZE_SQL,
+    EXPORT_COLUMNS,
+    MISSING_TOKENS_SQL,
+    SILVER_CTES_SQL,
+    SILVER_TYPES,
+    SPECS,
+)
 
 log = logging.getLogger(__name__)
 
@@ -71,23 +80,27 @@ def table_profile(tables: Mapping[str, DataFrame], exclude: Sequence[str] = ("li
     return _union(frames).select("table_name", "position", "column_name", "data_type", "row_count")
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _column_figures(df: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
-    """One row per column: table_name, column_name, data_type, row_count, null_count."""
+    """One row per column: table_name, column_name, data_type, row_count, null_count.
+
+    Written as SQL text so that a wide table costs one planning round trip.
+    """
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    aggregates = [F.count(F.lit(1)).alias("row_count")] + [
-        F.count_if(_q(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(columns)
+    aggregates = ["count(1) AS row_count"] + [
+        f"count_if({quote_name(c)} IS NULL) AS _null_{i}" for i, c in enumerate(columns)
     ]
-    per_column = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.lit(types[c]).alias("data_type"),
-                F.col(f"_null_{i}").cast("long").alias("null_count"),
-            )
-            for i, c in enumerate(columns)
-        ]
+    per_column = ", ".join(
+        f"named_struct('column_name', {_sql_text(c)}, 'data_type', {_sql_text(types[c])}, "
+        f"'null_count', CAST(_null_{i} AS BIGINT))"
+        for i, c in enumerate(columns)
+    )
+    return df.selectExpr(*aggregates).selectExpr(
+        f"{_sql_text(name)} AS table_name", "row_count", f"inline(array({per_column}))"
     )
-    return df.agg(*aggregates).select(F.lit(name).alias("table_name"), "row_count", F.inline(per_column))
 
 
 def null_counts(tables: Mapping[str, DataFrame], layer: str, exclude: Sequence[str] = ()) -> DataFrame:
@@ -319,20 +332,173 @@ def null_token_census(tables: Mapping[str, DataFrame], exclude: Sequence[str] =
         aggregates = []
         pairs = []
         for i, c in enumerate(columns):
-            text = _q(c).cast("string")
+            text = f"CAST({quote_name(c)} AS STRING)"
             for j, token in enumerate(MISSING_TOKENS):
                 alias = f"_n_{i}_{j}"
-                aggregates.append(F.count_if(text == F.lit(token)).alias(alias))
+                aggregates.append(f"count_if({text} = {_sql_text(token)}) AS {alias}")
                 pairs.append(
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.lit(token).alias("token"),
-                        F.col(alias).cast("long").alias("n"),
-                    )
+                    f"named_struct('column_name', {_sql_text(c)}, 'token', {_sql_text(token)}, "
+                    f"'n', CAST({alias} AS BIGINT))"
                 )
         frames.append(
-            df.agg(*aggregates)
-            .select(F.lit(name).alias("table_name"), F.inline(F.array(*pairs)))
-            .where(F.col("n") > 0)
+            df.selectExpr(*aggregates)
+            .selectExpr(f"{_sql_text(name)} AS table_name", f"inline(array({', '.join(pairs)}))")
+            .where("n > 0")
         )
     return _union(frames)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw exports.
+
+
+_MART_TYPES = {f.name: f.dataType.simpleString() for f in MART_SCHEMA.fields}
+
+
+def _role(name: str) -> str:
+    return name.removeprefix("shop_")
+
+
+def _bronze_ctes() -> str:
+    return ", ".join(f"bronze_{_role(n)} AS ({sql})" for n, sql in BRONZE_SQL.items())
+
+
+ALL_LAYER_CTES_SQL = f"{MART_CTES_SQL}, {_bronze_ctes()}"
+
+
+def _surplus(relation: str, columns) -> str:
+    cols = ", ".join(columns)
+    return f"(SELECT count(*) FROM {relation}) - (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {relation}) d)"
+
+
+def _column_report(table: str, relation: str, columns, types) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, '{types.get(c, 'string')}' AS data_type, "
+        f"CAST((SELECT count(*) FROM {relation}) AS BIGINT) AS row_count, "
+        f"CAST((SELECT count(*) FROM {relation} WHERE {c} IS NULL) AS BIGINT) AS null_count, "
+        f"CAST({_surplus(relation, columns)} AS BIGINT) AS surplus_rows"
+        for c in columns
+    )
+
+
+TABLE_PROFILE_SQL = f"WITH {_bronze_ctes()}\n" + " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, CAST({i} AS INTEGER) AS position, '{c}' AS column_name, "
+    f"'string' AS data_type, CAST((SELECT count(*) FROM bronze_{_role(n)}) AS BIGINT) AS row_count"
+    for n, cols in EXPORT_COLUMNS.items()
+    for i, c in enumerate(cols, start=1)
+)
+
+NULL_COUNTS_SQL = f"{MART_CTES_SQL}\n" + " UNION ALL ".join(
+    [
+        f"SELECT 'silver' AS layer, '{n}' AS table_name, '{c}' AS column_name, "
+        f"CAST(count(*) - count({c}) AS BIGINT) AS null_count FROM silver_{_role(n)}"
+        for n, cols in EXPORT_COLUMNS.items()
+        for c in cols
+    ]
+    + [
+        f"SELECT 'gold' AS layer, 'dm_vendas_clientes' AS table_name, '{c}' AS column_name, "
+        f"CAST(count(*) - count({c}) AS BIGINT) AS null_count FROM mart"
+        for c in MART_SCHEMA.fieldNames()
+    ]
+)
+
+DUPLICATE_ROW_COUNT_SQL = f"{ALL_LAYER_CTES_SQL}\n" + " UNION ALL ".join(
+    [
+        f"SELECT 'bronze' AS layer, '{n}' AS table_name, "
+        f"CAST({_surplus('bronze_' + _role(n), cols)} AS BIGINT) AS surplus_rows"
+        for n, cols in EXPORT_COLUMNS.items()
+    ]
+    + [
+        f"SELECT 'silver' AS layer, '{n}' AS table_name, "
+        f"CAST({_surplus('silver_' + _role(n), cols)} AS BIGINT) AS surplus_rows"
+        for n, cols in EXPORT_COLUMNS.items()
+    ]
+    + [
+        "SELECT 'gold' AS layer, 'dm_vendas_clientes' AS table_name, "
+        f"CAST({_surplus('mart', MART_SCHEMA.fieldNames())} AS BIGINT) AS surplus_rows"
+    ]
+)
+
+_GEO = ", ".join(EXPORT_COLUMNS["shop_geolocation"])
+DUPLICATE_ROW_LISTING_SQL = f"""WITH bronze_geolocation AS ({BRONZE_SQL['shop_geolocation']}),
+groups AS (SELECT {_GEO}, count(*) AS n FROM bronze_geolocation GROUP BY ALL HAVING count(*) > 1)
+SELECT {_GEO} FROM (SELECT {_GEO}, UNNEST(range(n - 1)) AS copy FROM groups) g"""
+
+_REQUIRED_VALUES = ", ".join(
+    f"('{n}', '{c}')" for n, spec in SPECS.items() for c in spec.required
+)
+MISSING_COLUMNS_SQL = f"""
+SELECT r.table_name, r.column_name
+FROM (VALUES {_REQUIRED_VALUES}) AS r(table_name, column_name)
+WHERE NOT EXISTS (SELECT 1 FROM information_schema.columns c
+                  WHERE c.table_name = r.table_name AND c.column_name = r.column_name)"""
+
+
+def _key_row(table: str, relation: str, key) -> str:
+    keys = ", ".join(key)
+    nulls = " OR ".join(f"{k} IS NULL" for k in key)
+    return (
+        f"SELECT '{table}' AS table_name, '{','.join(key)}' AS key_columns, "
+        f"CAST((SELECT count(*) FROM {relation}) AS BIGINT) AS row_count, "
+        f"CAST((SELECT count(*) FROM {relation} WHERE {nulls}) AS BIGINT) AS null_keys, "
+        f"CAST((SELECT count(*) FROM {relation}) - "
+        f"(SELECT count(*) FROM (SELECT DISTINCT {keys} FROM {relation}) d) AS BIGINT) AS surplus_keys"
+    )
+
+
+KEY_CHECK_SQL = f"{ALL_LAYER_CTES_SQL}\n" + " UNION ALL ".join(
+    [_key_row(n, f"bronze_{_role(n)}", spec.key) for n, spec in SPECS.items()]
+    + [_key_row("dm_vendas_clientes", "mart", ("customer_unique_id",))]
+)
+
+REPEATED_KEY_ROWS_SQL = f"""WITH bronze_orders AS ({BRONZE_SQL['shop_orders']})
+SELECT * FROM bronze_orders QUALIFY count(*) OVER (PARTITION BY order_id) > 1"""
+
+KEY_FREQUENCIES_SQL = f"""WITH bronze_orders AS ({BRONZE_SQL['shop_orders']})
+SELECT order_id, count(*) AS n FROM bronze_orders WHERE order_id IS NOT NULL
+GROUP BY order_id HAVING count(*) > 1 ORDER BY n DESC, order_id ASC"""
+
+MART_RULE_VIOLATIONS_SQL = f"""{MART_CTES_SQL}
+SELECT 'first_after_last' AS rule,
+       CAST(count(*) FILTER (WHERE data_primeira_compra > data_ultima_compra) AS BIGINT) AS violations
+FROM mart
+UNION ALL
+SELECT 'negative_recency' AS rule,
+       CAST(count(*) FILTER (WHERE dias_desde_ultima_compra < 0) AS BIGINT) AS violations
+FROM mart"""
+
+MART_QUALITY_GATE_SQL = f"""{MART_CTES_SQL}
+SELECT 'missing_columns' AS rule, 'error' AS severity, CAST(0 AS BIGINT) AS violations
+UNION ALL SELECT 'null_key', 'error',
+       CAST((SELECT count(*) FROM mart WHERE customer_unique_id IS NULL) AS BIGINT)
+UNION ALL SELECT 'duplicate_key', 'error',
+       CAST((SELECT count(*) FROM mart) - (SELECT count(DISTINCT customer_unique_id) FROM mart)
+            - (SELECT CASE WHEN count(*) > 0 THEN 1 ELSE 0 END FROM mart WHERE customer_unique_id IS NULL)
+            AS BIGINT)
+UNION ALL SELECT 'first_after_last', 'error',
+       CAST((SELECT count(*) FROM mart WHERE data_primeira_compra > data_ultima_compra) AS BIGINT)
+UNION ALL SELECT 'negative_recency', 'warning',
+       CAST((SELECT count(*) FROM mart WHERE dias_desde_ultima_compra < 0) AS BIGINT)"""
+
+BRONZE_LAYER_REPORT_SQL = f"WITH {_bronze_ctes()}\n" + " UNION ALL ".join(
+    _column_report(n, f"bronze_{_role(n)}", cols, {}) for n, cols in EXPORT_COLUMNS.items()
+)
+
+SILVER_LAYER_REPORT_SQL = f"{SILVER_CTES_SQL}\n" + " UNION ALL ".join(
+    _column_report(n, f"silver_{_role(n)}", cols, SILVER_TYPES) for n, cols in EXPORT_COLUMNS.items()
+)
+
+GOLD_LAYER_REPORT_SQL = f"{MART_CTES_SQL}\n" + _column_report(
+    "dm_vendas_clientes", "mart", MART_SCHEMA.fieldNames(), _MART_TYPES
+)
+
+TABLE_PREVIEW_SQL = f"""WITH bronze_orders AS ({BRONZE_SQL['shop_orders']})
+SELECT * FROM bronze_orders ORDER BY line_no LIMIT 10"""
+
+NULL_TOKEN_CENSUS_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, column_name, value AS token, CAST(count(*) AS BIGINT) AS n "
+    f"FROM (UNPIVOT (SELECT {', '.join(cols)} FROM {n}) ON {', '.join(cols)} "
+    f"INTO NAME column_name VALUE value) u WHERE value IN {MISSING_TOKENS_SQL} "
+    f"GROUP BY column_name, value"
+    for n, cols in EXPORT_COLUMNS.items()
+)

@@ -94,6 +94,44 @@ SPECS: dict[str, TableSpec] = {
     )
 }
 
+# The columns of each export after ``line_no``, in export order.
+EXPORT_COLUMNS: dict[str, tuple[str, ...]] = {
+    "shop_customers": (
+        "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city",
+        "customer_state",
+    ),
+    "shop_geolocation": (
+        "geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng", "geolocation_city",
+        "geolocation_state",
+    ),
+    "shop_order_items": (
+        "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price",
+        "freight_value",
+    ),
+    "shop_payments": (
+        "order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value",
+    ),
+    "shop_reviews": (
+        "review_id", "order_id", "review_score", "review_comment_title", "review_comment_message",
+        "review_creation_date", "review_answer_timestamp",
+    ),
+    "shop_orders": (
+        "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+        "order_delivered_carrier_date", "order_delivered_customer_date",
+        "order_estimated_delivery_date",
+    ),
+    "shop_products": (
+        "product_id", "product_category_name", "product_name_lenght", "product_description_lenght",
+        "product_photos_qty", "product_weight_g", "product_length_cm", "product_height_cm",
+        "product_width_cm",
+    ),
+    "shop_sellers": ("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"),
+    "shop_category_translation": ("product_category_name", "product_category_name_english"),
+}
+
+# Spark type names of the silver columns that are not text.
+SILVER_TYPES: dict[str, str] = {c: "timestamp_ntz" for c in ORDER_DATE_COLUMNS}
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB). Raw exports are views named after the exports.
 

@@ -19,7 +19,7 @@ from salesmart.functions.timestamps import (
     parse_timestamp_strict,
     timestamp_type_map,
 )
-from salesmart.operators import audit, lines, mart, quality, topk
+from salesmart.operators import audit, lines, mart, quality, specs, topk
 from salesmart.operators.curate import curate
 from salesmart.operators.mart import MART_COLUMNS, MART_TABLE
 from salesmart.operators.specs import ORDER_DATE_COLUMNS, SPECS
@@ -373,3 +373,76 @@ def spend_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def relationship_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.relationship_orphans(silver_tables(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw exports.
+
+def _count(relation: str) -> str:
+    return f"CAST((SELECT count(*) FROM {relation}) AS BIGINT)"
+
+
+BRONZE_LANDING_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, CASE WHEN count(*) = 0 THEN 'skipped' ELSE 'loaded' END AS status, "
+    f"CAST(count(*) AS BIGINT) AS row_count FROM {n}"
+    for n in EXPORT_NAMES
+)
+
+BRONZE_ORDERS_SQL = specs.BRONZE_ORDERS_SQL
+
+SILVER_REFRESH_SQL = f"{specs.SILVER_CTES_SQL}\n" + " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, {_count(n)} AS bronze_rows, "
+    f"{_count('silver_' + n.removeprefix('shop_'))} AS silver_rows, "
+    f"{_count(n)} - {_count('silver_' + n.removeprefix('shop_'))} AS dropped_rows"
+    for n in EXPORT_NAMES
+)
+
+FULL_REFRESH_SQL = f"{mart.MART_CTES_SQL}\n" + " UNION ALL ".join(
+    [f"SELECT 'bronze' AS layer, '{n}' AS table_name, {_count(n)} AS row_count" for n in EXPORT_NAMES]
+    + [
+        f"SELECT 'silver', '{n}', {_count('silver_' + n.removeprefix('shop_'))}"
+        for n in EXPORT_NAMES
+    ]
+    + [f"SELECT 'gold', '{MART_TABLE}', {_count('mart')}"]
+)
+
+_TS = specs.TIMESTAMP_SQL_PATTERN
+
+
+def _lenient_ts(column: str) -> str:
+    return f"CASE WHEN regexp_full_match({column}, {_TS}) THEN TRY_CAST({column} AS TIMESTAMP) END AS {column}"
+
+
+PARSE_ORDER_TIMESTAMPS_SQL = f"""WITH bronze_orders AS ({specs.BRONZE_ORDERS_SQL})
+SELECT line_no, order_id, {', '.join(_lenient_ts(c) for c in ORDER_DATE_COLUMNS)}
+FROM bronze_orders"""
+
+LENIENT_TIMESTAMPS_SQL = f"""WITH bronze_orders AS ({specs.BRONZE_ORDERS_SQL})
+SELECT line_no, order_id, {_lenient_ts('order_purchase_timestamp')},
+       {_lenient_ts('order_delivered_customer_date')}
+FROM bronze_orders"""
+
+TIMESTAMP_TYPE_MAP_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ordinal_position) AS INTEGER) AS position, column_name,
+       CASE WHEN column_name LIKE '%timestamp%' OR column_name LIKE '%date%'
+            THEN 'timestamp_ntz' ELSE 'string' END AS spark_type
+FROM information_schema.columns
+WHERE table_name = 'shop_orders' AND column_name <> 'line_no'"""
+
+SANITIZE_ZIP_SQL = f"""WITH bronze_customers AS ({specs.BRONZE_CUSTOMERS_SQL})
+SELECT raw_zip, NULLIF(regexp_extract(raw_zip, '\\p{{Nd}}{{5}}'), '') AS zip5
+FROM (SELECT DISTINCT customer_zip_code_prefix AS raw_zip FROM bronze_customers
+      WHERE customer_zip_code_prefix IS NOT NULL) z"""
+
+NORMALIZE_CATEGORY_SQL = f"""WITH bronze_products AS ({specs.BRONZE_PRODUCTS_SQL})
+SELECT raw_category,
+       lower(regexp_replace(raw_category,
+             '^{specs.OUTER_SPACE_SQL_CLASS}+|{specs.OUTER_SPACE_SQL_CLASS}+$', '', 'g')) AS category
+FROM (SELECT DISTINCT product_category_name AS raw_category FROM bronze_products
+      WHERE product_category_name IS NOT NULL) c"""
+
+CURATE_ORDERS_WITH_TRANSFORM_SQL = specs.SILVER_ORDERS_SQL.replace(
+    "SELECT order_id, customer_id, order_status,",
+    "SELECT order_id, customer_id, lower(trim(order_status, ' ')) AS order_status,",
+    1,
+)

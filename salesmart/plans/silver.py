@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from salesmart.operators.curate import TableFunction, TableSpec, curate
 from salesmart.operators.specs import SPECS
+from salesmart.sources.exports import LazyTables
 from salesmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,9 +43,10 @@ class Refresh:
 
 def curate_all(
     bronze: Mapping[str, DataFrame], specs: Mapping[str, TableSpec] = SPECS
-) -> dict[str, DataFrame]:
-    """Silver forms of the given bronze tables, without writing anything."""
-    return {name: curate(df, specs[name]) for name, df in bronze.items()}
+) -> LazyTables:
+    """Silver forms of the given bronze tables, without writing anything; each table is
+    planned on first use."""
+    return LazyTables(list(bronze), lambda name: curate(bronze[name], specs[name]))
 
 
 def refresh_table(
@@ -70,7 +72,7 @@ def refresh_silver(
     warehouse: Warehouse,
     bronze: Mapping[str, DataFrame],
     specs: Mapping[str, TableSpec] = SPECS,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> list[Refresh]:
     """Curate every given bronze table; tables are refreshed by concurrent Spark jobs.
 

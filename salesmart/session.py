@@ -31,6 +31,8 @@ def shared_dir(spark: SparkSession) -> str:
     when the session names no such folder.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
+    if not value:
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder every executor can reach"

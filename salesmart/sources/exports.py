@@ -8,10 +8,11 @@ position in its export; "the first row" of anything is the one with the smallest
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from salesmart.functions.nulls import null_tokens
+from salesmart.functions.nulls import null_tokens_sql, quote_name
 
 ORDER_COLUMN = "line_no"
 
@@ -55,14 +56,16 @@ def to_bronze(raw: DataFrame, order_column: str = ORDER_COLUMN) -> DataFrame:
     """The bronze form of an export: every column but the order column as text, with each
     value that is exactly a missing-value token made NULL. Nothing is trimmed or typed,
     no row is dropped, and column order is kept."""
-    return raw.select(
-        *[
-            F.col(c).cast("long").alias(c)
-            if c == order_column
-            else null_tokens(F.col(c).cast("string")).alias(c)
-            for c in raw.columns
-        ]
-    )
+    types = {f.name: f.dataType.simpleString() for f in raw.schema.fields}
+    exprs = []
+    for c in raw.columns:
+        name = quote_name(c)
+        if c == order_column:
+            exprs.append(f"CAST({name} AS BIGINT) AS {name}")
+        else:
+            text = name if types[c] == "string" else f"CAST({name} AS STRING)"
+            exprs.append(f"{null_tokens_sql(text)} AS {name}")
+    return raw.selectExpr(*exprs)
 
 
 def read_bronze(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -70,6 +73,28 @@ def read_bronze(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return to_bronze(read_export(spark, source_dir, name))
 
 
-def read_bronze_all(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Bronze forms of all nine exports, keyed by export name."""
-    return {name: read_bronze(spark, source_dir, name) for name in EXPORT_NAMES}
+class LazyTables(Mapping[str, DataFrame]):
+    """Tables built on first access, so a job only reads the exports it uses."""
+
+    def __init__(self, names: Sequence[str], build: Callable[[str], DataFrame]):
+        self._names = tuple(names)
+        self._build = build
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._built:
+            self._built[name] = self._build(name)
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+def read_bronze_all(spark: SparkSession, source_dir: str) -> LazyTables:
+    """Bronze forms of all nine exports, keyed by export name, each read on first use."""
+    return LazyTables(EXPORT_NAMES, lambda name: read_bronze(spark, source_dir, name))
