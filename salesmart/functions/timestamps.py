@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 # trailing zone), so the text is checked against this pattern before the cast.
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?$"
 
-MICROS_PER_DAY = 86_400_000_000
-
 
 def parse_timestamp_lenient(c: Column) -> Column:
     """Text in an accepted form as ``timestamp_ntz``; any other text, and NULL, give NULL."""
@@ -40,17 +38,26 @@ def parse_timestamp_strict(c: Column, column_name: str = "value") -> Column:
     ).otherwise(parsed)
 
 
+def _micros_of_day(ts: Column) -> Column:
+    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60
+    return seconds.cast("long") * 1_000_000 + (
+        F.date_part(F.lit("SECOND"), ts) * 1_000_000
+    ).cast("long")
+
+
 def whole_days(start: Column, end: Column) -> Column:
     """Whole days from ``start`` to ``end``, rounded towards minus infinity, as ``int``.
 
     23:00 to 01:00 the next day gives 0 and minus one hour gives -1, unlike ``datediff``
-    (calendar days) or ``timestampdiff(DAY, ...)`` (rounds towards zero). Computed on the
-    exact microsecond difference with integer arithmetic.
+    (calendar days) or ``timestampdiff(DAY, ...)`` (rounds towards zero). The difference is
+    taken on the wall clock of ``timestamp_ntz`` values: calendar days between the dates,
+    less one when the end's time of day is earlier than the start's. Unlike a microsecond
+    ``timestampdiff``, which converts through the session time zone, this gives the same
+    answer in every session time zone, across daylight-saving changes too.
     """
-    micros = F.timestamp_diff("MICROSECOND", start, end)
-    day = F.lit(MICROS_PER_DAY)
-    floored = (micros - F.pmod(micros, day)).cast("long") / day
-    return floored.cast("int")
+    days = F.datediff(F.to_date(end), F.to_date(start))
+    earlier_time = _micros_of_day(end) < _micros_of_day(start)
+    return (days - F.when(earlier_time, F.lit(1)).otherwise(F.lit(0))).cast("int")
 
 
 def is_timestamp_name(column_name: str) -> bool:
