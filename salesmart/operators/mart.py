@@ -5,10 +5,12 @@ last purchase, recency, mean delivery days and top category. Money is summed as
 decimals and returned as double, so results do not depend on partitioning.
 
 Plan shape: order lines are built once per branch from the same silver inputs (Spark
-reuses the shuffles of the shared inputs). The per-person aggregate folds orders, spend,
-purchase range and delivery time into one hash aggregate with map-side partial
-aggregation; category spend is a second aggregate on (person, category), reduced to the
-top category with a per-person ``row_number`` limit. Both results and the person's
+reuses the shuffles of the shared inputs). Orders, spend, purchase range and delivery time
+are aggregated in two hash-aggregate levels, (person, order) and then person, each with
+map-side partial aggregation, so even a person holding a large share of all orders is
+spread over reducers at the first level and is one row per task at the second. Category
+spend is a separate aggregate on (person, category), reduced to the top category with a
+per-person ``row_number`` limit. Both results and the person's
 location are hash-partitioned on the person, so the final joins need no further shuffle.
 The reference date is a global aggregate, one row by construction, and is broadcast.
 """
@@ -67,17 +69,47 @@ def _person_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col(PERSON).isNotNull())
 
 
+def _delivery_days(lines: DataFrame):
+    return whole_days(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"))
+
+
+def person_order_figures(lines: DataFrame) -> DataFrame:
+    """Per (person, order): spend, purchase time and delivery-day sum and count.
+
+    The first of two aggregation levels. Grouping by the order as well as the person
+    spreads a person with very many orders over many reducers, and it turns the distinct
+    order count into a plain count at the second level.
+    """
+    days = _delivery_days(lines)
+    return _person_lines(lines).groupBy(PERSON, "order_id").agg(
+        F.sum(LINE_AMOUNT).alias("_spend"),
+        F.min("order_purchase_timestamp").alias("_first"),
+        F.max("order_purchase_timestamp").alias("_last"),
+        F.sum(days).alias("_days"),
+        F.count(days).alias("_delivered"),
+    )
+
+
+def _person_figures(orders: DataFrame) -> list:
+    delivered = F.sum("_delivered")
+    return [
+        F.count("order_id").cast("int").alias("total_pedidos"),
+        F.sum("_spend").cast("double").alias("total_gasto"),
+        F.min("_first").alias("data_primeira_compra"),
+        F.max("_last").alias("data_ultima_compra"),
+        F.when(delivered > 0, F.sum("_days").cast("double") / delivered).alias(
+            "avg_delivery_time_days"
+        ),
+    ]
+
+
 def customer_summary(lines: DataFrame) -> DataFrame:
     """Per person: distinct orders, total spend, first and last purchase.
 
     ``lines`` are exact order lines (:func:`order_lines_exact`).
     """
-    return _person_lines(lines).groupBy(PERSON).agg(
-        F.count_distinct("order_id").cast("int").alias("total_pedidos"),
-        F.sum(LINE_AMOUNT).cast("double").alias("total_gasto"),
-        F.min("order_purchase_timestamp").alias("data_primeira_compra"),
-        F.max("order_purchase_timestamp").alias("data_ultima_compra"),
-    )
+    figures = person_order_figures(lines)
+    return figures.groupBy(PERSON).agg(*_person_figures(figures)).drop("avg_delivery_time_days")
 
 
 def category_spend_exact(lines: DataFrame) -> DataFrame:
@@ -163,15 +195,8 @@ def customer_mart(
     """
     persons = customers if persons is None else persons
     lines = _person_lines(order_lines_exact(orders, persons, items, None))
-    summary = lines.groupBy(PERSON).agg(
-        F.count_distinct("order_id").cast("int").alias("total_pedidos"),
-        F.sum(LINE_AMOUNT).cast("double").alias("total_gasto"),
-        F.min("order_purchase_timestamp").alias("data_primeira_compra"),
-        F.max("order_purchase_timestamp").alias("data_ultima_compra"),
-        F.avg(
-            whole_days(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"))
-        ).alias("avg_delivery_time_days"),
-    )
+    figures = person_order_figures(lines)
+    summary = figures.groupBy(PERSON).agg(*_person_figures(figures))
     categorised = products.where(F.col("product_category_name").isNotNull()).select(
         "product_id", "product_category_name"
     )
