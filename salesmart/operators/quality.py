@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from salesmart.functions.nulls import MISSING_TOKENS, quote_name
+from salesmart.functions.nulls import MISSING_TOKENS_SQL_LIST, quote_name
 from salesmart.operators.mart import MART_CTES_SQL, MART_SCHEMA
 from salesmart.operators.specs import (
     BRONZE_SQL,
@@ -126,13 +126,37 @@ def duplicate_row_count(tables: Mapping[str, DataFrame], layer: str, exclude: Se
 
 
 def layer_report(tables: Mapping[str, DataFrame], exclude: Sequence[str] = ()) -> DataFrame:
-    """Per table and column: type, row count, NULL count and the table's surplus rows."""
+    """Per table and column: type, row count, NULL count and the table's surplus rows.
+
+    One aggregation per table: rows are grouped on all their columns (copies collapse in
+    the map-side partial aggregate), and row count, surplus rows and every column's NULL
+    count are read off the groups, so the table is scanned once.
+    """
     frames = []
     for name, df in tables.items():
         columns = _data_columns(df, exclude)
-        figures = _column_figures(df, name, columns)
+        types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+        groups = df.groupBy(*[_q(c) for c in columns]).agg(F.count(F.lit(1)).alias("_n"))
+        figures = groups.selectExpr(
+            "coalesce(sum(_n), 0) AS row_count",
+            "coalesce(sum(_n - 1), 0) AS surplus_rows",
+            *[
+                f"coalesce(sum(CASE WHEN {quote_name(c)} IS NULL THEN _n END), 0) AS _null_{i}"
+                for i, c in enumerate(columns)
+            ],
+        )
+        per_column = ", ".join(
+            f"named_struct('column_name', {_sql_text(c)}, 'data_type', {_sql_text(types[c])}, "
+            f"'null_count', CAST(_null_{i} AS BIGINT))"
+            for i, c in enumerate(columns)
+        )
         frames.append(
-            figures.crossJoin(surplus_rows(df, columns)).select(
+            figures.selectExpr(
+                f"{_sql_text(name)} AS table_name",
+                "CAST(row_count AS BIGINT) AS row_count",
+                "CAST(surplus_rows AS BIGINT) AS surplus_rows",
+                f"inline(array({per_column}))",
+            ).select(
                 "table_name", "column_name", "data_type", "row_count", "null_count", "surplus_rows"
             )
         )
@@ -323,27 +347,20 @@ def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] = ("line_no",))
 def null_token_census(tables: Mapping[str, DataFrame], exclude: Sequence[str] = ("line_no",)) -> DataFrame:
     """Per raw table, column and missing-value token: how many values equal it exactly.
 
-    One pass per table: a conditional count for every (column, token) pair in a single
-    aggregate, then one row per pair with a non-zero count.
+    One pass per table: ``stack`` turns each row into (column, value) pairs inside the scan's
+    code-generated stage, only values equal to a token survive, and the partial aggregate on
+    (column, token) - a few hundred keys at most - leaves one row per key per task.
     """
     frames = []
     for name, df in tables.items():
         columns = _data_columns(df, exclude)
-        aggregates = []
-        pairs = []
-        for i, c in enumerate(columns):
-            text = f"CAST({quote_name(c)} AS STRING)"
-            for j, token in enumerate(MISSING_TOKENS):
-                alias = f"_n_{i}_{j}"
-                aggregates.append(f"count_if({text} = {_sql_text(token)}) AS {alias}")
-                pairs.append(
-                    f"named_struct('column_name', {_sql_text(c)}, 'token', {_sql_text(token)}, "
-                    f"'n', CAST({alias} AS BIGINT))"
-                )
+        pairs = ", ".join(f"{_sql_text(c)}, CAST({quote_name(c)} AS STRING)" for c in columns)
+        long = df.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, token)")
         frames.append(
-            df.selectExpr(*aggregates)
-            .selectExpr(f"{_sql_text(name)} AS table_name", f"inline(array({', '.join(pairs)}))")
-            .where("n > 0")
+            long.where(f"token IN {MISSING_TOKENS_SQL_LIST}")
+            .groupBy("column_name", "token")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .selectExpr(f"{_sql_text(name)} AS table_name", "column_name", "token", "n")
         )
     return _union(frames)
 

@@ -110,13 +110,13 @@ class Warehouse:
         location = self.layer_dir(layer).replace("'", "\\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{location}'")
 
-    def versions(self, layer: str, name: str) -> list[str]:
-        """Committed version folders of a table, newest first."""
+    def _version_names(self, layer: str, name: str) -> list[str]:
+        """Version folder names of a table, committed or not, newest first."""
         table = self.table_dir(layer, name)
         if not self._exists(table):
             return []
         fs, jpath = self._path(table)
-        names = sorted(
+        return sorted(
             (
                 status.getPath().getName()
                 for status in fs.listStatus(jpath)
@@ -125,11 +125,20 @@ class Warehouse:
             ),
             reverse=True,
         )
-        return [n for n in names if self._exists(f"{table}/{n}/{SUCCESS_MARKER}")]
+
+    def _committed(self, layer: str, name: str, version: str) -> bool:
+        return self._exists(f"{self.table_dir(layer, name)}/{version}/{SUCCESS_MARKER}")
+
+    def versions(self, layer: str, name: str) -> list[str]:
+        """Committed version folders of a table, newest first."""
+        return [v for v in self._version_names(layer, name) if self._committed(layer, name, v)]
 
     def current_path(self, layer: str, name: str) -> str | None:
-        versions = self.versions(layer, name)
-        return f"{self.table_dir(layer, name)}/{versions[0]}" if versions else None
+        """The newest committed version folder, or None when the table has none."""
+        for version in self._version_names(layer, name):
+            if self._committed(layer, name, version):
+                return f"{self.table_dir(layer, name)}/{version}"
+        return None
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current_path(layer, name) is not None
