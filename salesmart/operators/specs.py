@@ -1,6 +1,6 @@
 """The nine silver table recipes, and reference SQL for each silver table.
 
-The SQL constants state each table's contract independently of the DataFrame code, in a
+The SQL constants state what each table holds independently of the DataFrame code, in a
 dialect DuckDB runs over the raw exports registered as views under their export names.
 Tests compare the curated tables with them.
 """
