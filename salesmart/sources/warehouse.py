@@ -171,7 +171,9 @@ class Warehouse:
         table = self.table_dir(layer, name)
         stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{table}/{VERSION_PREFIX}{stamp}"
-        self._write_text(f"{path}.schema.json", df.schema.json())
+        layout = json.loads(df.schema.json())
+        layout["partitionBy"] = list(partition_by)
+        self._write_text(f"{path}.schema.json", json.dumps(layout))
         observation = Observation(f"rows_{layer}_{name}")
         writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(
             "errorifexists"
@@ -188,39 +190,39 @@ class Warehouse:
         log.info("wrote %s.%s: %d rows to %s", layer, name, rows, path)
         return WrittenTable(layer, name, path, rows)
 
+    def _location(self, layer: str, name: str) -> str | None:
+        """Where the catalog table currently points, or None when it is not registered."""
+        if not self.spark.catalog.tableExists(f"{layer}.{name}"):
+            return None
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{layer}`.`{name}`").collect()
+        for row in rows:
+            if row[0] == "Location":
+                return row[1]
+        return None
+
     def register(self, layer: str, name: str, path: str | None = None) -> None:
-        """Point the catalog table ``layer.name`` at a committed version."""
+        """Point the catalog table ``layer.name`` at a committed version (by default the
+        current one); nothing is done when it already points there."""
         path = path or self.current_path(layer, name)
         if path is None:
             return
+        current = self._location(layer, name)
+        if current is not None and current.rstrip("/").endswith(path.split("//")[-1].rstrip("/")):
+            return
         self.create_layer(layer)
         location = path.replace("'", "\\'")
         self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
         schema_file = f"{path}.schema.json"
-        if self._exists(schema_file):
-            schema = StructType.fromJson(json.loads(self._read_text(schema_file)))
-            columns = ", ".join(
-                f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields
-            )
-            partitions = [
-                f.name for f in schema.fields if not self._has_parquet_column(path, f.name)
-            ]
-            clause = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
-            self.spark.sql(
-                f"CREATE TABLE `{layer}`.`{name}` ({columns}) USING parquet"
-                f"{clause} LOCATION '{location}'"
-            )
-            if partitions:
-                self.spark.sql(f"MSCK REPAIR TABLE `{layer}`.`{name}`")
-        else:
-            self.spark.sql(
-                f"CREATE TABLE `{layer}`.`{name}` USING parquet LOCATION '{location}'"
-            )
-
-    def _has_parquet_column(self, path: str, column: str) -> bool:
-        """False when ``column`` is a partition folder name rather than a file column."""
-        fs, jpath = self._path(path)
-        return not any(
-            status.isDirectory() and status.getPath().getName().startswith(f"{column}=")
-            for status in fs.listStatus(jpath)
+        if not self._exists(schema_file):
+            self.spark.sql(f"CREATE TABLE `{layer}`.`{name}` USING parquet LOCATION '{location}'")
+            return
+        layout = json.loads(self._read_text(schema_file))
+        schema = StructType.fromJson(layout)
+        partitions = layout.get("partitionBy", [])
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        clause = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+        self.spark.sql(
+            f"CREATE TABLE `{layer}`.`{name}` ({columns}) USING parquet{clause} LOCATION '{location}'"
         )
+        if partitions:
+            self.spark.sql(f"ALTER TABLE `{layer}`.`{name}` RECOVER PARTITIONS")
