@@ -17,6 +17,21 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+def cluster_conf(total_cores: int, partition_mb: int = 256) -> dict[str, str]:
+    """Settings sized for a large cluster: an initial shuffle width of three partitions per
+    core, which adaptive execution coalesces towards ``partition_mb`` per partition, scan
+    splits of the same size, and skew splitting for partitions five times the median."""
+    size = f"{partition_mb}m"
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(max(8, 3 * total_cores)),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": size,
+    }
+
+
 def configure(spark: SparkSession, conf: dict[str, str] | None = None) -> SparkSession:
     """Apply :data:`RECOMMENDED_CONF` (or ``conf``) to a session and return it."""
     for key, value in (conf or RECOMMENDED_CONF).items():
