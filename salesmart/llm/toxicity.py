@@ -66,11 +66,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, texts: int) -> DataFrame
     return docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
-def fit(sample: DataFrame, vocabulary: int = 4096, swap_penalty: float = 10.0, decay: float = 1e-4, steps: int = 300) -> Model:
+def fit(sample: DataFrame, vocabulary: int = 4096, swap_penalty: float = 10.0, decay: float = 2.0, steps: int = 300) -> Model:
     """Train on a bounded sample with columns ``text`` and ``toxic``.
 
     The ``vocabulary`` words whose presence differs most between the classes become features,
-    and so do the terms of :data:`IDENTITY_GROUPS`. If the sample has one class only, every
+    and so do the terms of :data:`IDENTITY_GROUPS`. ``decay`` is weight decay shared out over the
+    sample, so that few texts give small weights. If the sample has one class only, every
     text gets that class; an empty sample gives 0.
     """
 
@@ -114,7 +115,7 @@ def _solve(rows: pd.DataFrame, terms: list[str], swap_penalty: float, decay: flo
     for step in range(1, steps + 1):
         scores = 1 / (1 + np.exp(-bias - np.bincount(documents, weights[columns], len(rows))))
         error = (scores - toxic) / len(rows)
-        slope = np.bincount(columns, error[documents], len(terms)) + decay * weights
+        slope = np.bincount(columns, error[documents], len(terms)) + decay / len(rows) * weights
         change = swap_penalty * often * (weights[to] - weights[swapped])
         slope += np.bincount(to, change, len(terms)) - np.bincount(swapped, change, len(terms))
         slope = np.append(slope, error.sum())
