@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain number: optional sign, digits with an optional '.' fraction (or a leading '.'),
-# an optional exponent, and optional surrounding white space. '139,90', 'R$ 5,90', 'NaN'
+# an optional exponent, and optional surrounding spaces. '139,90', 'R$ 5,90', 'NaN'
 # or 'Infinity' do not match.
-NUMBER_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+NUMBER_PATTERN = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 
 MONEY_TYPE = "decimal(18,2)"
 

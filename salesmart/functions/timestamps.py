@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 # Accepted timestamp text: a date, optionally followed by a space or 'T', the time and
 # optional fractional seconds. Spark's own cast is wider (it takes '2018', '2018-1-1' or a
-# trailing zone), so the text is checked against this pattern before the cast.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?$"
+# trailing zone), so the text is checked against this pattern before the cast. It ends in \z
+# because $ would also match before a final line break.
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?\z"
 
 
 def parse_timestamp_lenient(c: Column) -> Column:

@@ -38,20 +38,23 @@ def unattributed_orders(
         .distinct()
         .withColumn("_in_bronze", F.lit(True))
     )
+    # Orders without an account need no lookup, and would all meet in one partition.
+    without = orders.where(F.col("customer_id").isNull()).select(
+        "order_id", "customer_id", F.lit("no_account").alias("reason")
+    )
     matched = (
-        orders.select("order_id", "customer_id")
+        orders.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
         .join(silver_accounts, "customer_id", "left")
         .join(bronze_accounts, "customer_id", "left")
     )
     reason = (
-        F.when(F.col("customer_id").isNull(), F.lit("no_account"))
-        .when(F.col("_has_person").isNotNull(), F.lit("null_person"))
+        F.when(F.col("_has_person").isNotNull(), F.lit("null_person"))
         .when(F.col("_in_bronze").isNotNull(), F.lit("account_not_kept"))
         .otherwise(F.lit("unknown_account"))
     )
     return matched.where(~F.coalesce(F.col("_has_person"), F.lit(False))).select(
         "order_id", "customer_id", reason.alias("reason")
-    )
+    ).unionByName(without)
 
 
 def spend_reconciliation(mart: DataFrame, lines: DataFrame) -> DataFrame:
@@ -90,31 +93,31 @@ def relationship_orphans(
 ) -> DataFrame:
     """Per relationship: child rows, NULL references and references to no parent row.
 
-    Orphans are found with an anti join against the parent's distinct keys; adaptive
-    execution broadcasts the parent side when its runtime size is small.
+    Each child table is read once: it is joined to the distinct keys of all its parents, and
+    one aggregate counts for all its relationships.
     """
+    children: dict[str, list[tuple[str, str, str, str]]] = {}
+    for relationship in relationships:
+        children.setdefault(relationship[0], []).append(relationship)
     frames = []
-    for child, column, parent, parent_column in relationships:
-        child_df = silver[child]
-        parent_keys = silver[parent].select(F.col(parent_column).alias("_parent_key")).distinct()
-        figures = child_df.agg(
-            F.count(F.lit(1)).alias("child_rows"),
-            F.count_if(F.col(column).isNull()).alias("null_keys"),
-        )
-        orphans = (
-            child_df.select(column)
-            .where(F.col(column).isNotNull())
-            .join(parent_keys, F.col(column) == F.col("_parent_key"), "left_anti")
-            .agg(F.count(F.lit(1)).alias("orphan_rows"))
-        )
-        frames.append(
-            figures.crossJoin(orphans).select(
-                F.lit(relationship_name(child, column, parent, parent_column)).alias("relationship"),
-                F.col("child_rows").cast("long"),
-                F.col("null_keys").cast("long"),
-                F.col("orphan_rows").cast("long"),
+    for child, own in children.items():
+        rows = silver[child].select(*dict.fromkeys(column for _, column, _, _ in own))
+        counts = [F.count(F.lit(1)).alias("child_rows")]
+        for i, (_, column, parent, parent_column) in enumerate(own):
+            keys = silver[parent].select(F.col(parent_column).alias(f"_key{i}")).where(f"_key{i} IS NOT NULL").distinct()
+            rows = rows.join(keys, F.col(column) == F.col(f"_key{i}"), "left")
+            missing = F.col(column).isNotNull() & F.col(f"_key{i}").isNull()
+            counts += [F.count_if(F.col(column).isNull()).alias(f"_null{i}"), F.count_if(missing).alias(f"_orphan{i}")]
+        figures = [
+            F.struct(
+                F.lit(relationship_name(*relationship)).alias("relationship"),
+                F.col("child_rows"),
+                F.col(f"_null{i}").alias("null_keys"),
+                F.col(f"_orphan{i}").alias("orphan_rows"),
             )
-        )
+            for i, relationship in enumerate(own)
+        ]
+        frames.append(rows.agg(*counts).select(F.inline(F.array(*figures))))
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)

@@ -4,14 +4,11 @@ The mart has one row per person (``customer_unique_id``) with orders, spend, fir
 last purchase, recency, mean delivery days and top category. Money is summed as exact
 decimals and returned as double, so results do not depend on partitioning.
 
-Plan shape: order lines are built once per branch from the same silver inputs (Spark
-reuses the shuffles of the shared inputs). Orders, spend, purchase range and delivery time
-are aggregated in two hash-aggregate levels, (person, order) and then person, each with
-map-side partial aggregation, so even a person holding a large share of all orders is
-spread over reducers at the first level and is one row per task at the second. Category
-spend is a separate aggregate on (person, category), reduced to the top category with a
-per-person ``row_number`` limit. Both results and the person's
-location are hash-partitioned on the person, so the final joins need no further shuffle.
+Plan shape: the order lines are joined once. One aggregate with grouping sets gives figures per
+(person, order) and spend per (person, category), with map-side partial aggregation, so even a
+person holding a large share of all orders is spread over reducers; a second one brings them
+together per person. Its result and the person's location are hash-partitioned on the person,
+so their join needs no further shuffle of it.
 The reference date is a global aggregate, one row by construction, and is broadcast.
 """
 
@@ -194,17 +191,27 @@ def customer_mart(
     account of a person. Location always comes from the person's silver row.
     """
     persons = customers if persons is None else persons
-    lines = _person_lines(order_lines_exact(orders, persons, items, None))
-    figures = person_order_figures(lines)
-    summary = figures.groupBy(PERSON).agg(*_person_figures(figures))
-    categorised = products.where(F.col("product_category_name").isNotNull()).select(
-        "product_id", "product_category_name"
+    lines = _person_lines(order_lines_exact(orders, persons, items, products))
+    category, days = F.col("product_category_name"), _delivery_days(lines)
+    # Order lines are joined once. One aggregate gives both each order's figures and each
+    # category's spend; the next brings them together per person.
+    parts = lines.groupingSets([[PERSON, "order_id"], [PERSON, "product_category_name"]], PERSON, "order_id", "product_category_name").agg(
+        F.grouping("order_id").alias("_by_category"),
+        F.sum(LINE_AMOUNT).alias("_spend"),
+        F.min("order_purchase_timestamp").alias("_first"),
+        F.max("order_purchase_timestamp").alias("_last"),
+        F.sum(days).alias("_days"),
+        F.count(days).alias("_delivered"),
     )
-    spend = (
-        lines.drop("product_category_name")
-        .join(categorised, "product_id", "inner")
-        .groupBy(PERSON, "product_category_name")
-        .agg(F.sum(LINE_AMOUNT).alias("spend"))
+    order, categorised = F.col("_by_category") == 0, (F.col("_by_category") == 1) & category.isNotNull()
+    delivered = F.sum(F.when(order, F.col("_delivered")))
+    summary = parts.groupBy(PERSON).agg(
+        F.count_if(order).cast("int").alias("total_pedidos"),
+        F.sum(F.when(order, F.col("_spend"))).cast("double").alias("total_gasto"),
+        F.min("_first").alias("data_primeira_compra"),
+        F.max("_last").alias("data_ultima_compra"),
+        F.when(delivered > 0, F.sum(F.when(order, F.col("_days"))).cast("double") / delivered).alias("avg_delivery_time_days"),
+        F.min_by("product_category_name", F.when(categorised, F.struct(-F.col("_spend"), category))).alias("categoria_mais_comprada"),
     )
     location = customers.where(F.col(PERSON).isNotNull()).select(
         PERSON,
@@ -213,7 +220,6 @@ def customer_mart(
     )
     mart = (
         summary.join(location, PERSON, "left")
-        .join(top_category(spend), PERSON, "left")
         .crossJoin(F.broadcast(reference_date(orders)))
         .withColumn(
             "dias_desde_ultima_compra",

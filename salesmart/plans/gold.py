@@ -17,14 +17,22 @@ GOLD = "gold"
 MART_PARTITIONING = ("estado_cliente",)
 
 
-def mart_from_silver(silver: Mapping[str, DataFrame], identity: str = "first_id",
-                     bronze_customers: DataFrame | None = None) -> DataFrame:
+def mart_from_silver(
+    silver: Mapping[str, DataFrame],
+    identity: str = "first_id",
+    bronze_customers: DataFrame | None = None,
+    state: str | None = None,
+) -> DataFrame:
     """The customer mart from the silver tables.
 
     ``identity="first_id"`` attributes an order through the silver customer row of its
     account; ``"all_ids"`` through the first bronze row of every account, so orders placed
-    under any account of a person count for that person.
+    under any account of a person count for that person. With ``state``, only that state's
+    customers are built, and only their orders joined; recency still refers to all orders.
     """
+    customers = silver["shop_customers"]
+    if state is not None:
+        customers = customers.where(customers["customer_state"] == state)
     persons = None
     if identity == "all_ids":
         if bronze_customers is None:
@@ -34,7 +42,7 @@ def mart_from_silver(silver: Mapping[str, DataFrame], identity: str = "first_id"
         raise ValueError(f"unknown identity {identity!r}")
     return customer_mart(
         silver["shop_orders"],
-        silver["shop_customers"],
+        customers,
         silver["shop_order_items"],
         silver["shop_products"],
         persons,
@@ -44,6 +52,8 @@ def mart_from_silver(silver: Mapping[str, DataFrame], identity: str = "first_id"
 def write_mart(warehouse: Warehouse, mart: DataFrame) -> WrittenTable:
     """Replace the gold mart with the fixed column order and types; logs the row count."""
     typed = mart.select(*[mart[f.name].cast(f.dataType).alias(f.name) for f in MART_SCHEMA])
+    # One state's rows go to few tasks, so to few files; a large state is split.
+    typed = typed.hint("rebalance", *MART_PARTITIONING)
     written = warehouse.replace(GOLD, MART_TABLE, typed, partition_by=MART_PARTITIONING)
     log.info("wrote gold.%s: %d rows", MART_TABLE, written.row_count)
     return written

@@ -33,6 +33,9 @@ from salesmart.sources.exports import EXPORT_NAMES, read_bronze, read_bronze_all
 from salesmart.sources.warehouse import Warehouse
 
 
+MART_SOURCES = ("shop_orders", "shop_customers", "shop_order_items", "shop_products")
+
+
 def warehouse_for(spark: SparkSession) -> Warehouse:
     """The warehouse under the session's shared folder."""
     return Warehouse(spark, warehouse_root(spark))
@@ -88,6 +91,28 @@ def refresh_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_pipeline(spark, source_dir, warehouse_for(spark))
 
 
+def rebuild_silver(warehouse: Warehouse) -> list:
+    """Curate the stored bronze tables into silver. Fails if one of them is missing."""
+    return refresh_silver(warehouse, read_layer(warehouse, BRONZE, EXPORT_NAMES))
+
+
+def rebuild_mart(warehouse: Warehouse) -> DataFrame:
+    """Build the customer mart from the stored silver tables and return the written table."""
+    write_mart(warehouse, mart_from_silver(read_layer(warehouse, SILVER, MART_SOURCES)))
+    return warehouse.read(GOLD, MART_TABLE)
+
+
+def rebuild_from_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver from stored bronze, then the mart from stored silver. The exports are landed only
+    where no bronze is stored yet."""
+    warehouse = warehouse_for(spark)
+    missing = [name for name in EXPORT_NAMES if not warehouse.exists(BRONZE, name)]
+    if missing:
+        land_exports(spark, source_dir, warehouse, names=missing)
+    rebuild_silver(warehouse)
+    return rebuild_mart(warehouse)
+
+
 def _silver_job(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         warehouse = warehouse_for(spark)
@@ -116,12 +141,12 @@ def lower_case_status(bronze_orders: DataFrame) -> DataFrame:
 
 
 def curate_orders_with_transform(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Curate orders with a caller-supplied table function applied before deduplication."""
-    warehouse = warehouse_for(spark)
-    refresh_table(
-        warehouse, SPECS["shop_orders"], read_bronze(spark, source_dir, "shop_orders"), lower_case_status
-    )
-    return warehouse.read(SILVER, "shop_orders")
+    """Curate orders with a caller-supplied table function applied before deduplication, into a
+    table of their own; the silver orders stay as they are."""
+    warehouse, name = warehouse_for(spark), "shop_orders_lower_case"
+    bronze = read_bronze(spark, source_dir, "shop_orders")
+    refresh_table(warehouse, SPECS["shop_orders"], bronze, lower_case_status, name)
+    return warehouse.read(SILVER, name)
 
 
 # ----------------------------------------------------------------------- the mart
@@ -196,7 +221,7 @@ def delivery_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------- reports
 def top_spenders_sp(spark: SparkSession, source_dir: str) -> DataFrame:
-    return topk.top_spenders(_mart(spark, source_dir), "SP", 10)
+    return topk.top_spenders(mart_from_silver(silver_tables(spark, source_dir), state="SP"), "SP", 10)
 
 
 def top_spenders_each_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,7 +229,7 @@ def top_spenders_each_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customers_in_sp(spark: SparkSession, source_dir: str) -> DataFrame:
-    return topk.customers_in_state(_mart(spark, source_dir), "SP")
+    return topk.customers_in_state(mart_from_silver(silver_tables(spark, source_dir), state="SP"), "SP")
 
 
 def sql_top_spenders_sp(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -310,9 +335,18 @@ def required_columns() -> dict[str, tuple[str, ...]]:
 
 
 def missing_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Required columns that the raw tables or the written mart lack. The mart is built only if
+    none is stored and the raw tables are complete; else there is nothing to check it on."""
+    required = required_columns()
     actual = {name: df.columns for name, df in _raw_tables(spark, source_dir).items()}
-    actual[MART_TABLE] = _written_mart(spark, source_dir).columns
-    return quality.missing_columns(spark, required_columns(), actual)
+    warehouse = warehouse_for(spark)
+    if warehouse.exists(GOLD, MART_TABLE):
+        actual[MART_TABLE] = warehouse.read(GOLD, MART_TABLE).columns
+    elif all(set(required[name]) <= set(columns) for name, columns in actual.items()):
+        actual[MART_TABLE] = _written_mart(spark, source_dir).columns
+    else:
+        del required[MART_TABLE]
+    return quality.missing_columns(spark, required, actual)
 
 
 def key_checks(spark: SparkSession, source_dir: str) -> DataFrame:

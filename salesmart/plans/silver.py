@@ -7,8 +7,7 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from salesmart.operators.curate import TableFunction, TableSpec, curate
@@ -54,16 +53,15 @@ def refresh_table(
     spec: TableSpec,
     bronze: DataFrame,
     transform: TableFunction | None = None,
+    name: str | None = None,
 ) -> Refresh:
-    """Curate one bronze table and replace its silver table.
+    """Curate one bronze table and replace its silver table, or the one called ``name``.
 
-    The bronze row count is observed while the same job reads its input, so counting in
-    and out costs no extra pass. A failure keeps the previous silver table.
+    Bronze rows are counted on their own, from the file footers: a count taken inside the
+    job would count the tasks of a lost executor twice. A failure keeps the previous table.
     """
-    incoming = Observation(f"bronze_rows_{spec.name}")
-    observed = bronze.observe(incoming, F.count(F.lit(1)).alias("rows"))
-    written = warehouse.replace(SILVER, spec.name, curate(observed, spec, transform))
-    bronze_rows = int(incoming.get["rows"])
+    bronze_rows = bronze.count()
+    written = warehouse.replace(SILVER, name or spec.name, curate(bronze, spec, transform))
     log.info("curated %s: %d bronze rows, %d silver rows", spec.name, bronze_rows, written.row_count)
     return Refresh(spec.name, bronze_rows, written.row_count)
 

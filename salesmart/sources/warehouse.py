@@ -4,17 +4,17 @@ Layout under the warehouse root::
 
     <root>/<layer>/<table>/version-<stamp>/           one folder per write
     <root>/<layer>/<table>/version-<stamp>.schema.json column order of that write
+    <root>/<layer>/<table>/version-<stamp>.committed   written last
 
-A write goes to a fresh version folder. Spark's file committer creates ``_SUCCESS`` only
-after every task has committed its files, so that marker is the commit point: readers take
-the newest version that has it. A write that fails half-way never gets the marker (its
+A write goes to a fresh version folder. Once Spark's write has returned, a marker file beside
+the folder commits it: readers take the newest version that has one. A write that fails half-way never gets the marker (its
 partial folder is removed in the same run), so the previous version stays the readable
 one. A job stopped mid-write leaves only an unmarked folder, and a rerun simply writes a
 new version. Spark's own ``mode("overwrite")`` deletes the old files before writing, which
 is why it is not used here.
 
 Each committed table is also registered in the session catalog as ``<layer>.<table>`` so
-that it can be queried with ``spark.sql``.
+that it can be queried with ``spark.sql``; a scratch warehouse can leave the catalog alone.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from pyspark.sql.types import StructType
 log = logging.getLogger(__name__)
 
 VERSION_PREFIX = "version-"
-SUCCESS_MARKER = "_SUCCESS"
+COMMIT_SUFFIX = ".committed"
 
 
 @dataclass(frozen=True)
@@ -49,9 +49,11 @@ class WrittenTable:
 class Warehouse:
     """Layer tables stored as versioned Parquet folders under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, in_catalog: bool = True):
         self.spark = spark
+        self.in_catalog = in_catalog
         self.root = root.rstrip("/")
+        self._written: list[str] = []
 
     # ------------------------------------------------------------------ file system
     def _path(self, path: str):
@@ -107,6 +109,8 @@ class Warehouse:
     def create_layer(self, layer: str) -> None:
         """Create the layer folder and catalog database if absent."""
         self._mkdirs(self.layer_dir(layer))
+        if not self.in_catalog:
+            return
         location = self.layer_dir(layer).replace("'", "\\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{location}'")
 
@@ -127,7 +131,7 @@ class Warehouse:
         )
 
     def _committed(self, layer: str, name: str, version: str) -> bool:
-        return self._exists(f"{self.table_dir(layer, name)}/{version}/{SUCCESS_MARKER}")
+        return self._exists(f"{self.table_dir(layer, name)}/{version}{COMMIT_SUFFIX}")
 
     def versions(self, layer: str, name: str) -> list[str]:
         """Committed version folders of a table, newest first."""
@@ -186,10 +190,23 @@ class Warehouse:
             self._delete_own(path)
             raise
         rows = int(observation.get["rows"])
+        self._write_text(f"{path}{COMMIT_SUFFIX}", str(rows))
+        self._written.append(path)
         self.register(layer, name, path)
         log.info("wrote %s.%s: %d rows to %s", layer, name, rows, path)
         return WrittenTable(layer, name, path, rows)
 
+    def drop_older(self, layer: str, name: str, keep: int = 1) -> int:
+        """Remove the versions of a table that this object wrote, except the newest ``keep``
+        versions of all. Versions of other runs stay, since readers may still use them."""
+        old = [f"{self.table_dir(layer, name)}/{v}" for v in self.versions(layer, name)[max(1, keep) :]]
+        own = [path for path in old if path in self._written]
+        for path in own:
+            for part in (f"{path}{COMMIT_SUFFIX}", path, f"{path}.schema.json"):
+                self._delete_own(part)
+            self._written.remove(path)
+        return len(own)
+
     def _location(self, layer: str, name: str) -> str | None:
         """Where the catalog table currently points, or None when it is not registered."""
         if not self.spark.catalog.tableExists(f"{layer}.{name}"):
@@ -204,15 +221,25 @@ class Warehouse:
         """Point the catalog table ``layer.name`` at a committed version (by default the
         current one); nothing is done when it already points there."""
         path = path or self.current_path(layer, name)
-        if path is None:
+        if path is None or not self.in_catalog:
             return
         current = self._location(layer, name)
         if current is not None and current.rstrip("/").endswith(path.split("//")[-1].rstrip("/")):
             return
         self.create_layer(layer)
         location = path.replace("'", "\\'")
-        self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
         schema_file = f"{path}.schema.json"
+        if current is not None and self._exists(schema_file):
+            layout = json.loads(self._read_text(schema_file))
+            known, schema = self.spark.table(f"`{layer}`.`{name}`").schema, StructType.fromJson(layout)
+            if sorted((f.name, f.dataType.simpleString()) for f in known) == sorted(
+                (f.name, f.dataType.simpleString()) for f in schema
+            ) and not layout.get("partitionBy"):
+                # Readers never see the table missing.
+                self.spark.sql(f"ALTER TABLE `{layer}`.`{name}` SET LOCATION '{location}'")
+                self.spark.catalog.refreshTable(f"`{layer}`.`{name}`")
+                return
+        self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
         if not self._exists(schema_file):
             self.spark.sql(f"CREATE TABLE `{layer}`.`{name}` USING parquet LOCATION '{location}'")
             return

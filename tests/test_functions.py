@@ -112,3 +112,11 @@ def test_type_map_by_name():
         "order_purchase_timestamp": "timestamp_ntz",
         "x_date": "timestamp_ntz",
     }
+
+
+def test_line_ends_after_values_are_refused(spark):
+    df = spark.createDataFrame([(f"2018-01-01 10:00:00{end}", f"5{end}") for end in ("\n", "\r", "\r\n")], "t string, m string")
+    assert all(r == (None, None) for r in df.select(parse_timestamp_lenient(F.col("t")), parse_money(F.col("m"))).collect())
+    for row in df.collect():
+        with pytest.raises(PySparkException):
+            df.where(F.col("t") == row.t).select(parse_timestamp_strict(F.col("t"))).collect()

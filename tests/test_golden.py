@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from salesmart.operators import lines, topk
+from salesmart.operators import audit, lines, topk
+from salesmart.operators.specs import SPECS
+from salesmart.plans import jobs
+from salesmart.plans.bronze import land_exports
 from salesmart.plans.gold import mart_from_silver
+from salesmart.plans.pipeline import run_pipeline
 from salesmart.plans.silver import curate_all
-from salesmart.sources.exports import to_bronze
+from salesmart.sources.csv import read_csv_export
+from salesmart.sources.exports import EXPORT_NAMES, to_bronze
+from salesmart.sources.warehouse import Warehouse
 
 # Small invented tables; row order is file order.
 CUSTOMERS = [
@@ -122,3 +129,80 @@ def test_silver_keeps_zip_text_and_first_category(spark):
     assert c1.customer_zip_code_prefix == "01310"
     p1 = silver["shop_products"].where(F.col("product_id") == "p1").first()
     assert p1.product_category_name == "beleza"
+
+
+def write_exports(spark, folder, order_column):
+    """The fixture's tables and five more with one invented row, as CSV files."""
+    bronze, _ = fixture_silver(spark)
+    for name in EXPORT_NAMES:
+        if name in bronze:
+            rows = [tuple(r)[1:] for r in bronze[name].orderBy("line_no").collect()]
+            columns = bronze[name].columns[1:]
+        else:
+            columns = list(dict.fromkeys([*SPECS[name].key, *SPECS[name].required, *SPECS[name].derive]))
+            rows = [("x",) * len(columns)]
+        if order_column:
+            columns, rows = ["line_no", *columns], [(str(i), *r) for i, r in enumerate(rows)]
+        (folder / name).mkdir(parents=True)
+        text = "\r\n".join(",".join(v or "" for v in r) for r in [columns, *rows]) + "\r\n"
+        (folder / name / "export.csv").write_bytes(text.encode())
+
+
+def csv_reader(spark, source_dir, name):
+    return read_csv_export(spark, f"{source_dir}/{name}", name)
+
+
+def mart_rows(mart):
+    return {r.customer_unique_id: tuple(r)[1:] for r in mart.collect()}
+
+
+def test_csv_exports_without_order_column_give_the_same_mart(spark, tmp_path):
+    write_exports(spark, tmp_path / "csv", order_column=False)
+    warehouse = Warehouse(spark, str(tmp_path / "layers"), in_catalog=False)
+    run_pipeline(spark, str(tmp_path / "csv"), warehouse, reader=csv_reader)
+    assert mart_rows(warehouse.read("gold", "dm_vendas_clientes")) == EXPECTED
+
+
+def test_each_stage_starts_from_the_stored_layer(spark, tmp_path):
+    write_exports(spark, tmp_path / "csv", order_column=True)
+    warehouse = Warehouse(spark, str(tmp_path / "layers"), in_catalog=False)
+    land_exports(spark, str(tmp_path / "csv"), warehouse, reader=csv_reader)
+    with pytest.raises(FileNotFoundError):
+        jobs.rebuild_mart(warehouse)
+    jobs.rebuild_silver(warehouse)
+    assert mart_rows(jobs.rebuild_mart(warehouse)) == EXPECTED
+    warehouse.replace("silver", "shop_orders", warehouse.read("silver", "shop_orders").where("order_id <> 'o5'"))
+    assert set(mart_rows(jobs.rebuild_mart(warehouse))) == set(EXPECTED) - {"u3"}
+    jobs.rebuild_silver(warehouse)
+    assert mart_rows(jobs.rebuild_mart(warehouse)) == EXPECTED
+
+
+def test_mart_of_one_state_equals_its_rows_of_the_whole(spark):
+    _, silver = fixture_silver(spark)
+    assert mart_rows(mart_from_silver(silver, state="SP")) == {k: v for k, v in EXPECTED.items() if v[0] == "SP"}
+
+
+def test_mart_reads_the_items_once(spark):
+    _, silver = fixture_silver(spark)
+    items = silver["shop_order_items"].withColumn("price", F.concat("price", F.lit("00")))
+    plan = mart_from_silver({**dict(silver), "shop_order_items": items})._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Expand") == 1 and plan.count("concat(price") == 1
+
+
+def test_orders_without_person_and_orphans(spark):
+    """One invented order per reason, and one orphan and one NULL per relationship."""
+    orders = spark.createDataFrame([("a", None), ("b", "nobody"), ("c", "unkept"), ("d", "ghost"), ("e", "c1")], "order_id string, customer_id string")
+    silver = spark.createDataFrame([("nobody", None), ("c1", "u1")], "customer_id string, customer_unique_id string")
+    bronze = spark.createDataFrame([("nobody",), ("c1",), ("unkept",), (None,)], "customer_id string")
+    found = {r.order_id: r.reason for r in audit.unattributed_orders(orders, silver, bronze).collect()}
+    assert found == {"a": "no_account", "b": "null_person", "c": "account_not_kept", "d": "unknown_account"}
+    tables = {}
+    for child, column, parent, parent_column in audit.RELATIONSHIPS:
+        tables.setdefault(child, set()).add(column)
+        tables.setdefault(parent, set()).add(parent_column)
+    frames = {
+        name: spark.createDataFrame([("k",) * len(columns), ("k",) * len(columns), (None,) * len(columns), (name,) * len(columns)], ", ".join(f"{c} string" for c in sorted(columns)))
+        for name, columns in tables.items()
+    }
+    rows = audit.relationship_orphans(frames).collect()
+    assert len(rows) == len(audit.RELATIONSHIPS) and {tuple(r)[1:] for r in rows} == {(4, 1, 1)}

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from salesmart.operators import quality
 from salesmart.operators.dedup import first_per_key
 from salesmart.operators.mart import MART_COLUMNS, MART_SCHEMA
+from salesmart.plans import jobs
+from salesmart.sources.exports import EXPORT_NAMES, read_export
 
 
 def test_three_copies_give_surplus_two_and_listing_three(spark):
@@ -102,3 +104,21 @@ def test_layer_report_figures(spark):
     df = spark.createDataFrame([("a", None), ("a", None), ("b", "")], "k string, v string")
     got = {r.column_name: tuple(r)[2:] for r in quality.layer_report({"t": df}).collect()}
     assert got == {"k": ("string", 3, 0, 1), "v": ("string", 3, 2, 1)}
+
+
+def test_missing_required_column_of_an_export_is_reported(spark, data_dir, tmp_path):
+    source = f"{data_dir}/sf0.001"
+    jobs.build_customer_mart(spark, source)
+    for name in EXPORT_NAMES:
+        df = read_export(spark, source, name)
+        (df.drop("price") if name == "shop_order_items" else df).limit(5).write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = jobs.missing_required_columns(spark, str(tmp_path)).collect()
+    assert [tuple(r)[:2] for r in rows] == [("shop_order_items", "price")]
+
+
+def test_custom_curation_leaves_silver_orders_alone(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    jobs.curate_orders(spark, source)
+    before = spark.table("silver.shop_orders").groupBy("order_status").count().collect()
+    jobs.curate_orders_with_transform(spark, source)
+    assert sorted(spark.table("silver.shop_orders").groupBy("order_status").count().collect()) == sorted(before)

@@ -78,11 +78,48 @@ def test_csv_quoting_line_breaks_and_bom(spark, tmp_path):
     assert got == [(1, "a,b", "x"), (2, 'say "hi"\r\nbye', "y"), (3, None, None), (4, "short", None)]
 
 
-def test_csv_record_with_too_many_fields_fails(spark, tmp_path):
-    path = str(tmp_path / "t" / "part.csv")
-    write_bytes(path, b"line_no,txt\n1,a\n2,b,extra\n")
-    with pytest.raises(PySparkException):
-        read_csv_export(spark, str(tmp_path / "t"), crlf=False).collect()
+# Invented records: a filled, an empty and a last empty surplus field.
+@pytest.mark.parametrize("record", [b"2,b,extra", b"2,b,,extra", b"2,b,"])
+@pytest.mark.parametrize("end", [b"\n", b"\r\n"])
+def test_csv_record_with_too_many_fields_fails(spark, tmp_path, record, end):
+    write_bytes(str(tmp_path / "t" / "part.csv"), b"line_no,txt" + end + b"1,a" + end + record + end)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv_export(spark, str(tmp_path / "t"), crlf=end != b"\n").collect()
+
+
+def test_csv_keeps_carriage_returns_of_its_fields(spark, tmp_path):
+    write_bytes(str(tmp_path / "t" / "part.csv"), b'line_no,txt\r\n1,"x\r"\r\n2,"a\r\nb"\r\n3,"\r\n"\r\n4,\r\n')
+    rows = read_csv_export(spark, str(tmp_path / "t"), crlf=True).collect()
+    assert [tuple(r) for r in rows] == [(1, "x\r"), (2, "a\r\nb"), (3, "\r\n"), (4, None)]
+
+
+def test_csv_without_order_column_is_numbered_by_position(spark, tmp_path):
+    for part, size in (("b", 3), ("a", 400)):
+        rows = "".join(f"{part}{i:03}\r\n" for i in range(size))
+        write_bytes(str(tmp_path / "t" / f"{part}.csv"), b"txt\r\n" + rows.encode())
+    df = read_csv_export(spark, str(tmp_path / "t"), crlf=True)
+    texts = [r.txt for r in df.orderBy("line_no").collect()]
+    assert df.columns == ["line_no", "txt"] and len(texts) == 403 and texts == sorted(texts)
+
+
+def test_scratch_warehouse_leaves_the_catalog_alone(spark, warehouse_root):
+    wh = Warehouse(spark, warehouse_root)
+    wh.replace("bronze", "shared", spark.range(5))
+    Warehouse(spark, warehouse_root + "-scratch", in_catalog=False).replace("bronze", "shared", spark.range(9))
+    assert spark.table("bronze.shared").count() == 5
+
+
+def test_reads_do_not_need_sparks_success_file(spark, warehouse_root):
+    conf, key = spark.sparkContext._jsc.hadoopConfiguration(), "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    conf.set(key, "false")
+    try:
+        wh = Warehouse(spark, warehouse_root)
+        for rows in (3, 4, 5):
+            wh.replace("bronze", "unmarked", spark.range(rows))
+            assert wh.read("bronze", "unmarked").count() == spark.table("bronze.unmarked").count() == rows
+        assert wh.drop_older("bronze", "unmarked", keep=2) == 1 and len(wh.versions("bronze", "unmarked")) == 2
+    finally:
+        conf.unset(key)
 
 
 def test_csv_without_columns_fails(spark, tmp_path):
