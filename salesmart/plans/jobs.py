@@ -103,12 +103,10 @@ def rebuild_mart(warehouse: Warehouse) -> DataFrame:
 
 
 def rebuild_from_layers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver from stored bronze, then the mart from stored silver. The exports are landed only
-    where no bronze is stored yet."""
+    """Land the exports, then rebuild silver from the stored bronze tables alone, and the mart
+    from the stored silver tables alone."""
     warehouse = warehouse_for(spark)
-    missing = [name for name in EXPORT_NAMES if not warehouse.exists(BRONZE, name)]
-    if missing:
-        land_exports(spark, source_dir, warehouse, names=missing)
+    land_exports(spark, source_dir, warehouse)
     rebuild_silver(warehouse)
     return rebuild_mart(warehouse)
 
