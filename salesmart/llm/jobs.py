@@ -103,14 +103,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     is the beginning of the next document, and how alike the fingerprints are."""
     docs = table(spark, folder, "documents")
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    third = F.floor(F.length("text") / 3).cast("int")
-    kept = F.substring("text", F.lit(1), F.length("text") - third)
-    rows = minhash.with_next_text(docs, ranges).withColumn("edited", F.concat(kept, F.substring("next_text", F.lit(1), third)))
-    found = rows.select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        *[minhash.fingerprint(c).alias(f"{c}_print") for c in ("text", "edited", "next_text")],
-    )
+    rows = minhash.with_next_text(docs, ranges)
+    found = rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), minhash.compare_with_next("text", "next_text").alias("found"))
     return found.select(
-        "doc_id", "n_chars", "edited_sha256", F.lower(F.hex("text_print")).alias("fingerprint"), F.lower(F.hex("edited_print")).alias("edited_fingerprint"),
-        minhash.likeness("text_print", "edited_print").alias("near_edited"), minhash.likeness("text_print", "next_text_print").alias("near_next"),
+        "doc_id", "n_chars", "found.edited_sha256", F.lower(F.hex("found.fingerprint")).alias("fingerprint"),
+        F.lower(F.hex("found.edited_fingerprint")).alias("edited_fingerprint"), "found.near_edited", "found.near_next",
     )

@@ -7,6 +7,7 @@ similarity, so the share of equal places estimates it.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -64,15 +65,34 @@ def fingerprint(text: str | Column) -> Column:
     return of(text)
 
 
-def likeness(one: str | Column, other: str | Column) -> Column:
+def likeness(one: bytes, other: bytes) -> float:
     """The share of equal places of two fingerprints, 0 to 1."""
+    return float((np.frombuffer(one, "<u2") == np.frombuffer(other, "<u2")).mean())
 
-    @F.pandas_udf("double")
-    def of(left: pd.Series, right: pd.Series) -> pd.Series:
-        a, b = (np.frombuffer(b"".join(s), dtype="<u2").reshape(-1, HASHES) for s in (left, right))
-        return pd.Series((a == b).mean(axis=1))
 
-    return of(one, other)
+def edited(text: str, following: str) -> str:
+    """A text whose last third gave way to the beginning of another one."""
+    third = len(text) // 3
+    return text[: len(text) - third] + following[:third]
+
+
+def compare_with_next(text: str | Column, next_text: str | Column) -> Column:
+    """A struct for each text: its ``fingerprint``, that of its :func:`edited` form with the next
+    text, the SHA-256 of that form, and how alike the fingerprint is to both others. Edited texts
+    exist only inside the tasks, one at a time."""
+
+    @F.pandas_udf("fingerprint binary, edited_fingerprint binary, edited_sha256 string, near_edited double, near_next double")
+    def of(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, nexts in parts:
+            rows = []
+            for one, following in zip(texts, nexts, strict=True):
+                changed = edited(one, following)
+                own, other, after = (fingerprint_of(signature(shingles(t))) for t in (one, changed, following))
+                digest = hashlib.sha256(changed.encode()).hexdigest()
+                rows.append((own, other, digest, likeness(own, other), likeness(own, after)))
+            yield pd.DataFrame(rows, columns=["fingerprint", "edited_fingerprint", "edited_sha256", "near_edited", "near_next"])
+
+    return of(text, next_text)
 
 
 def with_next_text(docs: DataFrame, buckets: int) -> DataFrame:
