@@ -155,14 +155,14 @@ def delivery_days(orders: DataFrame) -> DataFrame:
 MONEY_SQL_PATTERN = r"'\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*'"
 
 
-def _money(column: str) -> str:
+def money_sql(column: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({column}, {MONEY_SQL_PATTERN}) "
         f"THEN TRY_CAST({column} AS DECIMAL(18,2)) END"
     )
 
 
-LINE_AMOUNT_SQL = f"(coalesce({_money('price')}, 0) + coalesce({_money('freight_value')}, 0))"
+LINE_AMOUNT_SQL = f"(coalesce({money_sql('price')}, 0) + coalesce({money_sql('freight_value')}, 0))"
 
 WHOLE_DAYS_SQL = (
     "CAST(floor((epoch_us({end}) - epoch_us({start})) / 86400000000) AS INTEGER)"
@@ -211,8 +211,8 @@ SELECT i.order_id, i.order_item_id, i.product_id, p.product_category_name
 FROM silver_order_items i LEFT JOIN silver_products p ON i.product_id = p.product_id"""
 
 PARSE_MONEY_SQL = f"""{SILVER_CTES_SQL}
-SELECT order_id, order_item_id, {_money('price')} AS price,
-       {_money('freight_value')} AS freight_value
+SELECT order_id, order_item_id, {money_sql('price')} AS price,
+       {money_sql('freight_value')} AS freight_value
 FROM silver_order_items"""
 
 LINE_TOTALS_SQL = f"""{SILVER_CTES_SQL}

@@ -6,8 +6,8 @@ from collections import Counter
 
 import pytest
 
-from salesmart.operators import audit, lines, mart, quality, specs, topk
-from salesmart.plans import jobs
+from salesmart.operators import audit, lines, mart, quality, reports, specs, topk
+from salesmart.plans import jobs, report_jobs
 
 from .conftest import duckdb_over
 
@@ -70,6 +70,15 @@ CASES = {
     "silver_reviews": (jobs.curate_reviews, specs.SILVER_REVIEWS_SQL),
     "silver_sellers": (jobs.curate_sellers, specs.SILVER_SELLERS_SQL),
     "silver_category_translation": (jobs.curate_category_translation, specs.SILVER_CATEGORY_TRANSLATION_SQL),
+    "payment_totals": (report_jobs.payment_totals, reports.PAYMENT_TOTALS_SQL),
+    "seller_sales": (report_jobs.seller_sales, reports.SELLER_SALES_SQL),
+    "category_sales_by_month": (report_jobs.category_sales_by_month, reports.CATEGORY_SALES_BY_MONTH_SQL),
+    "customer_rfm": (report_jobs.customer_rfm, reports.CUSTOMER_RFM_SQL),
+    "customer_cohorts": (report_jobs.customer_cohorts, reports.CUSTOMER_COHORTS_SQL),
+    "freight_by_route": (report_jobs.freight_by_route, reports.FREIGHT_BY_ROUTE_SQL),
+    "review_score_by_delay": (report_jobs.review_score_by_delay, reports.REVIEW_SCORE_BY_DELAY_SQL),
+    "products_bought_together": (report_jobs.products_bought_together, reports.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "later_corrections": (report_jobs.later_corrections, reports.LATER_CORRECTIONS_SQL),
 }
 
 # The odd tables carry NULLs, repeated rows and repeated keys; these jobs exercise them most.
@@ -78,6 +87,8 @@ ODD_CASES = [
     "key_check", "duplicate_row_count", "null_token_census", "unattributed_orders",
     "relationship_orphans", "silver_orders", "silver_customers", "silver_products",
     "silver_order_items", "silver_geolocation", "repeated_key_rows", "bronze_layer_report",
+    "payment_totals", "seller_sales", "category_sales_by_month", "customer_rfm", "customer_cohorts",
+    "freight_by_route", "review_score_by_delay", "products_bought_together", "later_corrections",
 ]
 
 
