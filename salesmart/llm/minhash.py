@@ -2,7 +2,8 @@
 
 A fingerprint keeps, for each of many random hash functions, the smallest hash of all word
 shingles. Two fingerprints agree in a place with the probability of the texts' Jaccard
-similarity, so the share of equal places estimates it.
+similarity, so the share of equal places estimates it. Texts that agree in a whole band of places
+are candidates for near-duplicates, and their exact similarity decides.
 """
 
 from __future__ import annotations
@@ -16,10 +17,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.storage import range_bucket
+from salesmart.llm.components import connected_components
+from salesmart.llm.storage import Scratch, range_bucket
 
 SHINGLE_WORDS = 5
 HASHES = 128
+BANDS, BAND_PLACES = 21, 6
+"""Two texts of similarity 0.8 share a band with a probability of 0.998."""
 _CHUNK = 512
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -111,3 +115,68 @@ def with_next_text(docs: DataFrame, buckets: int) -> DataFrame:
     order = Window.partitionBy("range").orderBy("borrowed", F.desc("doc_id"), F.desc("text"))
     both = rows.withColumn("borrowed", F.lit(0)).unionByName(borrowed.withColumn("borrowed", F.lit(1)))
     return both.withColumn("next_text", F.lead("text").over(order)).where("borrowed = 0").select("doc_id", "text", "next_text")
+
+
+def shingle_sets(text: str | Column) -> Column:
+    """A struct for each text: its distinct ``shingles``, a 128-bit ``digest`` of them, and a key for
+    each of the :data:`BANDS` bands of its signature."""
+
+    @F.pandas_udf("digest binary, shingles array<long>, bands array<long>")
+    def of(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in parts:
+            rows = []
+            for text in texts:
+                found = np.unique(shingles(text))
+                banded = signature(found)[: BANDS * BAND_PLACES].reshape(BANDS, BAND_PLACES)
+                keys = (banded * _FACTORS[:BAND_PLACES]).sum(axis=1, dtype=np.uint64)
+                rows.append((xxhash.xxh3_128_digest(found.tobytes()), found.view("i8"), keys.view("i8")))
+            yield pd.DataFrame(rows, columns=["digest", "shingles", "bands"])
+
+    return of(text)
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a``, ``b`` whose shingles have at least this Jaccard similarity."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("digest").alias(side), F.col("shingles").alias(f"of_{side}")), side)
+    shared, sizes = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
+    return pairs.where(shared >= similarity * (sizes - shared)).select("a", "b")
+
+
+def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """One row per document: ``doc_id`` and ``component_id``, the smallest ``doc_id`` of all documents
+    linked to it by a Jaccard similarity of at least ``similarity``, directly or through others.
+
+    Texts with equal shingles enter the search once. In each group of texts with an equal band,
+    a few are compared with all others; then four times as many, and so on, but only with texts
+    that are not linked to them yet. A group of near copies is thus done after one round and
+    never written out as pairs, while no link between groups is missed.
+
+    Null texts count as empty ones, and texts without words are alike. Repeated rows give
+    repeated rows. A null ``doc_id`` keeps its row; it names a component only if nothing else does.
+    """
+    scratch = Scratch(docs.sparkSession, "minhash")
+    marked = scratch.save(docs.select("doc_id", shingle_sets("text").alias("set")).select("doc_id", "set.*"), "sets")
+    sets = scratch.save(marked.dropDuplicates(["digest"]).drop("doc_id"), "distinct")
+    group = ["band", "key"]
+    members = sets.select("digest", F.posexplode("bands").alias(*group))
+    shared = members.groupBy(*group).agg(F.count("*").alias("size")).where("size > 1")
+    members = scratch.save(members.join(shared, group), "members")
+    links = members.select(F.col("digest").alias("a"), F.col("digest").alias("b")).limit(0)
+    roots, compared, step = links.toDF("node", "root"), 0, 0
+    while True:
+        placed = members.join(roots, members.digest == roots.node, "left").select(*group, "size", "digest", F.coalesce("root", "digest").alias("root"))
+        divided = placed.where(F.col("size") > compared).groupBy(*group).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+        left = scratch.save(placed.join(divided.select(*group), group), f"left-{step}")
+        if left.isEmpty():
+            break
+        upto = max(1, 4 * compared)
+        ranked = left.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy("digest"))).where(F.col("rank") <= upto)
+        pivots = ranked.where(F.col("rank") > compared).select(*group, F.col("digest").alias("pivot"), F.col("root").alias("pivot_root"))
+        pairs = left.join(pivots, group).where("root <> pivot_root").select(F.least("digest", "pivot").alias("a"), F.greatest("digest", "pivot").alias("b"))
+        links = links.unionByName(scratch.save(_similar(pairs.distinct(), sets, similarity), f"links-{step}"))
+        roots = connected_components(links, Scratch(docs.sparkSession, "minhash-links"))
+        compared, step = upto, step + 1
+    named = marked.select("doc_id", "digest").join(roots, marked.digest == roots.node, "left").select("doc_id", F.coalesce("root", "digest").alias("root"))
+    names = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return named.join(names, "root").select("doc_id", "component_id")

@@ -91,6 +91,25 @@ def test_fingerprint_likeness_follows_jaccard():
     assert abs((one == two).mean() - len(x & y) / len(x | y)) < 0.15
 
 
+def test_banded_search_equals_brute_force(make_docs, texts):
+    rng = random.Random(11)
+    base = " ".join(f"w{rng.randrange(900)}" for _ in range(400)).split()
+    near = []
+    for i in range(12):  # each differs from the one before by ten words: a chain, not a star
+        base = [*base[:30 * i], *(f"new{i}x{j}" for j in range(10)), *base[30 * i + 10:]]
+        near.append(" ".join(base))
+    texts = [*texts, *near, near[3].upper(), " ".join(base[:200]), "one two"]
+    sets = [set(minhash.shingles(t).tolist()) for t in texts]
+    root = list(range(len(texts)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if len(one & sets[j]) >= 0.8 * len(one | sets[j]):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    rows = {r.doc_id: r.component_id for r in minhash.near_duplicates(make_docs(texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == root
+
+
 def test_next_text_crosses_ranges(make_docs, texts):
     rows = {r.doc_id: r for r in minhash.with_next_text(make_docs(texts), 7).collect()}
     assert len(rows) == len(texts)
@@ -100,4 +119,4 @@ def test_next_text_crosses_ranges(make_docs, texts):
 
 def test_empty_tables(make_docs):
     empty = make_docs([])
-    assert repeated_text.remove_repeated(empty).count() == simhash.near_duplicates(empty).count() == minhash.with_next_text(empty, 4).count() == 0
+    assert repeated_text.remove_repeated(empty).count() == simhash.near_duplicates(empty).count() == minhash.near_duplicates(empty).count() == minhash.with_next_text(empty, 4).count() == 0
