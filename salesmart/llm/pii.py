@@ -99,7 +99,7 @@ def disclosing_words(docs: DataFrame, scratch: Scratch, generalise_from: float,
     the same surroundings, and by themselves prove nothing.
     """
     text = F.coalesce("text", F.lit(""))
-    located = docs.select(text.alias("text"), F.posexplode(entity_spans(F.col("text"))).alias("number", "span"))
+    located = docs.select(text.alias("text"), F.explode(entity_spans(F.col("text"))).alias("span"))
     start, stop = F.col("span.start"), F.col("span.stop")
     low = F.greatest(start - CONTEXT_CHARACTERS, F.lit(0))
     # The outermost words may be cut off and are left out.
@@ -110,34 +110,25 @@ def disclosing_words(docs: DataFrame, scratch: Scratch, generalise_from: float,
             F.col("span.kind").alias("kind"),
             F.lower(F.substring("text", start + 1, stop - start)).alias("entity"),
             F.lower(F.concat_ws(" ", before, after)).alias("context"),
-            "number",
-        ).groupBy("kind", "entity", "context").agg(F.count("*").alias("documents"), F.count_if(F.col("number") == 0).alias("led")),
+        ).groupBy("kind", "entity", "context").agg(F.count("*").alias("documents")),
         "mentions",
     )
     near = mentions.select(
-        "kind", "entity", "documents", "led", F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(_WORD), F.lit(0)))).alias("word")
+        "kind", "entity", "documents", F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(_WORD), F.lit(0)))).alias("word")
     )
     pairs = near.groupBy("kind", "entity", "word").agg(F.sum("documents").alias("together"), F.count("*").alias("contexts"))
     entities = mentions.groupBy("kind", "entity").agg(F.sum("documents").alias("entity_documents"))
     whole = docs.agg(F.count("*").alias("all_documents"))
     share = F.col("all_documents") / F.col("entity_documents")
 
-    def disclosure(word_documents: str) -> Column:
-        return F.log(share * F.col("together") / F.greatest(word_documents, "together")) / F.log(share)
-
-    # Documents that have the word near their first entity are some of those that have it at all.
-    # That bounds the disclosure, and leaves out common words before the corpus is searched.
-    at_least = near.groupBy("word").agg(F.sum("led").alias("at_least"))
-    pairs = (
-        pairs.where(F.col("contexts") >= least_contexts).join(entities, ["kind", "entity"]).join(at_least, "word")
-        .crossJoin(F.broadcast(whole)).where((share > 1) & (disclosure("at_least") >= generalise_from))
-    )
-    pairs = scratch.save(pairs, "pairs")
-    candidates = scratch.save(pairs.select("word").distinct(), "candidates")
+    # The corpus is counted word by word before the join, which then meets each word once. Joining
+    # its words first would give a row for every document of every candidate.
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))).alias("word"))
-    frequency = words.join(candidates, "word").groupBy("word").agg(F.count("*").alias("word_documents"))
+    frequency = words.groupBy("word").agg(F.count("*").alias("word_documents"))
+    disclosure = F.log(share * F.col("together") / F.greatest("word_documents", "together")) / F.log(share)
     return (
-        pairs.join(frequency, "word").withColumn("disclosure", disclosure("word_documents"))
+        pairs.where(F.col("contexts") >= least_contexts).join(entities, ["kind", "entity"]).join(frequency, "word")
+        .crossJoin(F.broadcast(whole)).where(share > 1).withColumn("disclosure", disclosure)
         .where(F.col("disclosure") >= generalise_from)
         .groupBy("word").agg(F.max_by("kind", F.struct("disclosure", "kind")).alias("kind"), F.max("disclosure").alias("disclosure"))
     )
