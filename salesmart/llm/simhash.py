@@ -23,6 +23,8 @@ from salesmart.llm.storage import Scratch
 
 BITS = 64
 SEED = 42
+BUCKET_MEMBERS = 100_000
+"""Distinct fingerprints that one task compares with each other, at most."""
 _CHUNK = 1 << 16
 
 
@@ -87,25 +89,34 @@ def _links_of_bucket(values: np.ndarray, radius: int) -> Iterator[tuple[np.ndarr
                     break
 
 
-def _bucket_links(radius: int):
+def _bucket_links(radius: int, most: int):
     def run(parts: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Rows come sorted by mask and key; the last bucket of a part waits for the next."""
-        waiting = pd.DataFrame({"mask": [], "key": [], "value": []}, dtype="int64")
+        """Links ``a``, ``b`` with ``mask`` 0, and the members ``a`` of buckets above ``most`` with
+        their mask. Rows come sorted by mask and key; the last bucket of a part waits for the
+        next one, unless it is too large already."""
+        waiting, large = pd.DataFrame({"mask": [], "key": [], "value": []}, dtype="int64"), None
         for part in _with_end(parts):
             rows = waiting if part is None else pd.concat([waiting, part])
             mask, key, value = (rows[c].to_numpy() for c in ("mask", "key", "value"))
             starts = np.flatnonzero(np.r_[True, (np.diff(mask) != 0) | (np.diff(key) != 0)]) if len(rows) else []
             ends = np.r_[starts[1:], len(rows)] if len(rows) else []
-            if part is not None and len(starts):
-                waiting, starts, ends = rows.iloc[starts[-1] :], starts[:-1], ends[:-1]
-            a, b = [], []
+            waiting, found = rows.iloc[:0], []
             for start, end in zip(starts, ends, strict=True):
-                if end - start > 1:
-                    for members, centre in _links_of_bucket(value[start:end].view("u8"), radius):
-                        a.append(members.view("i8"))
-                        b.append(np.full(len(members), centre, dtype="u8").view("i8"))
-            if a:
-                yield pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)})
+                if end - start > most or (mask[start], key[start]) == large:
+                    large = (mask[start], key[start])
+                    found.append((value[start:end], 0, mask[start]))
+                elif end == len(rows) and part is not None:
+                    waiting = rows.iloc[start:]
+                elif end - start > 1:
+                    links = _links_of_bucket(value[start:end].view("u8"), radius)
+                    found += [(members.view("i8"), np.uint64(centre).view("i8"), 0) for members, centre in links]
+            if found:
+                members, centres, masks = zip(*found, strict=True)
+                sizes = [len(m) for m in members]
+                yield pd.DataFrame({
+                    "a": np.concatenate(members), "b": np.repeat(np.array(centres, dtype="i8"), sizes),
+                    "mask": np.repeat(np.array(masks, dtype="i8"), sizes),
+                })
 
     return run
 
@@ -115,20 +126,40 @@ def _with_end(parts: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
     yield None
 
 
-def link_fingerprints(fingerprints: DataFrame, radius: int) -> DataFrame:
+def _shares(radius: int, level: int) -> list[int]:
+    """The bit positions dealt out to ``radius`` + 1 masks (signed), another way on each level. Two
+    values within the radius agree on all of at least one mask."""
+    dealt = np.random.default_rng(level).permutation(BITS)
+    masks = [sum(1 << int(i) for i in dealt[n :: radius + 1]) for n in range(radius + 1)]
+    return [m - (m >> (BITS - 1) << BITS) for m in masks]
+
+
+def link_fingerprints(fingerprints: DataFrame, radius: int, most: int = BUCKET_MEMBERS) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct values of column ``value`` which lie within
-    ``radius`` bits of each other, directly or through others."""
-    masks = F.array(*[F.lit(m).cast("long") for m in covering_masks(radius)])
-    keyed = (
-        fingerprints.select("value", F.posexplode(masks).alias("mask", "bits"))
-        .select(F.col("mask").cast("long").alias("mask"), F.col("value").bitwiseAND(F.col("bits")).alias("key"), "value")
-    )
-    return (
-        keyed.repartition("mask", "key")
-        .sortWithinPartitions("mask", "key", "value")
-        .mapInPandas(_bucket_links(radius), "a long, b long")
-        .distinct()
-    )
+    ``radius`` bits of each other, directly or through others.
+
+    A bucket is compared in one task. One with over ``most`` members is divided first: its members
+    go to smaller buckets that agree on more bits, as often as it takes.
+    """
+    scratch, links, level = Scratch(fingerprints.sparkSession, "simhash-links"), None, 0
+    rows = fingerprints.select("value", F.explode(F.array(*[F.lit(m).cast("long") for m in covering_masks(radius)])).alias("mask"))
+    while True:
+        compared = scratch.save(
+            rows.select("mask", F.col("value").bitwiseAND(F.col("mask")).alias("key"), "value")
+            .repartition("mask", "key")
+            .sortWithinPartitions("mask", "key", "value")
+            .mapInPandas(_bucket_links(radius, most), "a long, b long, mask long"),
+            f"compared-{level}",
+        )
+        found, undivided = compared.where("mask = 0").select("a", "b"), compared.where("mask <> 0")
+        links = found if links is None else links.unionByName(found)
+        if undivided.isEmpty():
+            return links.distinct()
+        level += 1
+        shares = F.array(*[F.lit(m).cast("long") for m in _shares(radius, level)])
+        rows = undivided.select(F.col("a").alias("value"), "mask", F.explode(shares).alias("share")).select(
+            "value", F.col("mask").bitwiseOR(F.col("share")).alias("mask")
+        ).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:

@@ -59,15 +59,18 @@ def test_simhash_groups_equal_brute_force(make_docs, texts):
     assert [rows[i].component_id for i in range(len(texts))] == groups(prints, 4)
 
 
-def test_every_pair_within_the_radius_is_linked(spark):
+@pytest.mark.parametrize("most", [100_000, 6])
+def test_every_pair_within_the_radius_is_linked(spark, most):
     rng = random.Random(3)
     values = [rng.getrandbits(64) for _ in range(30)]
     for value in list(values):  # chains, dense balls and near misses around each value
         for _ in range(12):
             value ^= sum(1 << b for b in rng.sample(range(64), rng.choice([1, 3, 4, 5])))
             values.append(value)
+    crowd = rng.getrandbits(64)  # many values that differ in the low bits only share large buckets
+    values = list(dict.fromkeys([*values, *(crowd ^ rng.getrandbits(16) for _ in range(150))]))
     signed = spark.createDataFrame([(v - (v >> 63 << 64),) for v in values], "value long")
-    links = simhash.link_fingerprints(signed, 4)
+    links = simhash.link_fingerprints(signed, 4, most)
     found = {r.node % 2**64: r.root % 2**64 for r in connected_components(links, Scratch(spark, "test")).collect()}
     expected = groups(values, 4)
     for i, v in enumerate(values):
