@@ -7,6 +7,10 @@ from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyarrow import fs
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BYTES_PER_TASK = 1 << 25
 
 
 def create(folder: str, suffix: str) -> tuple[str, object]:
@@ -18,6 +22,13 @@ def create(folder: str, suffix: str) -> tuple[str, object]:
     return f"{folder}/{name}", system.open_output_stream(f"{path}/{name}", compression=None)
 
 
+def in_file_order(index: DataFrame) -> DataFrame:
+    """Index rows by file and offset, in as many partitions as the bytes they name call for. The
+    rows themselves are so small that adaptive execution would give all of them to one task."""
+    named = index.agg(F.sum("length")).first()[0] or 0
+    return index.repartitionByRange(named // BYTES_PER_TASK + 1, "file", "offset").sortWithinPartitions("file", "offset")
+
+
 def read_ranges(
     parts: Iterable[pd.DataFrame], most_gap: int = 1 << 16, most_bytes: int = 1 << 24
 ) -> Iterator[tuple[object, bytes]]:

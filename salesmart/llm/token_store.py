@@ -34,7 +34,7 @@ NO_ID = -(1 << 63)
 
 _HEAD = struct.Struct("<5I")
 _INDEX = "file string, table_bytes long, offset long, length long, first_id long, file_first_id long, tokens long, documents long"
-_DOCUMENT = "doc_id long, first_id long, file string, offset long, before long, n_tokens long, ids_crc32 long"
+_DOCUMENT = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
 def encode_block(ids: list[int], texts: list[bytes], table: Table) -> bytes:
@@ -123,8 +123,8 @@ def read_tokens(index: DataFrame) -> DataFrame:
                 ends = np.cumsum(lengths, dtype=np.int64)
                 raw, starts = memoryview(tokens.astype("<u4").tobytes()), ends - lengths
                 yield pd.DataFrame(
-                    {"doc_id": ids, "first_id": row.first_id, "file": name, "offset": row.offset, "before": starts,
-                     "n_tokens": lengths.astype(np.int64), "ids_crc32": [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(starts, ends, strict=True)]}
+                    {"doc_id": ids, "start": row.blocks_before + starts, "n_tokens": lengths.astype(np.int64),
+                     "ids_crc32": [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(starts, ends, strict=True)]}
                 )
 
     # Files are ordered by their first id; one document fills at most one block.
@@ -132,12 +132,7 @@ def read_tokens(index: DataFrame) -> DataFrame:
     earlier = Window.orderBy("file_first_id", "last_id", "file").rowsBetween(Window.unboundedPreceding, -1)
     files_before = sizes.select("file", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("files_before"))
     own = Window.partitionBy("file").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = index.join(files_before, "file").select(
-        "file", "offset", (F.col("files_before") + F.coalesce(F.sum("tokens").over(own), F.lit(0))).alias("blocks_before")
-    )
-    ordered = index.repartition("file", "offset").sortWithinPartitions("file", "offset")
-    documents = ordered.mapInPandas(read, _DOCUMENT).join(blocks, ["file", "offset"])
-    return documents.select(
-        F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"),
-        (F.col("blocks_before") + F.col("before")).alias("start"), "n_tokens", "ids_crc32",
-    )
+    before = F.col("files_before") + F.coalesce(F.sum("tokens").over(own), F.lit(0))
+    blocks = index.join(files_before, "file").select("file", "table_bytes", "offset", "length", before.alias("blocks_before"))
+    doc_id = F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id")
+    return files.in_file_order(blocks).mapInPandas(read, _DOCUMENT).select(doc_id, "start", "n_tokens", "ids_crc32")

@@ -125,6 +125,4 @@ def read_archives(index: DataFrame) -> DataFrame:
             found = pd.DataFrame([parse_record(data) for _, data in files.read_ranges([part])], columns=[c.split()[0] for c in _RECORD.split(", ")])
             yield found.astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    stretch = F.floor(F.col("offset") / (1 << 26))
-    ordered = index.select("file", "offset", "length").repartition("file", stretch).sortWithinPartitions("file", "offset")
-    return ordered.mapInPandas(read, _RECORD)
+    return files.in_file_order(index.select("file", "offset", "length")).mapInPandas(read, _RECORD)
