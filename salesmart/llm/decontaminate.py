@@ -8,8 +8,9 @@ Every match is then verified by its exact edit distance.
 
 A document's windows start every ``stride`` characters, while an item enters the index from
 each of its own characters on. Some window of a document that holds the item therefore starts
-exactly where an indexed window does, whatever stands before the item. Longer items fill more
-windows, each with all samplings, and are found the more surely.
+exactly where an indexed window does, whatever stands before the item. Even the shortest item
+of a size fills several windows, and its edits seldom spoil all of them. Longer items fill more
+and are found the more surely.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ ITEMS_PER_BLOCK = 2_000
 """Distinct benchmark texts searched for in one pass; more take more passes."""
 
 SAMPLED_PLACES = 12
+WALKS = 4
+"""Independent walks that the samplings are spread over: a pair that one walk sets apart for
+good can still meet in another."""
+
 _WINDOWS_AT_ONCE = 1 << 15
 _DOCUMENTS_AT_ONCE = 500
 
@@ -39,8 +44,13 @@ class WindowSize:
     length: int
     stride: int
 
+    @property
+    def filled(self) -> int:
+        """Document windows that lie within an item of the shortest length, wherever it starts."""
+        return (self.shortest - self.length + 1) // self.stride
+
 
-SIZES = (WindowSize(80, 64, 16), WindowSize(40, 32, 8), WindowSize(20, 16, 4))
+SIZES = (WindowSize(80, 32, 16), WindowSize(40, 20, 7), WindowSize(20, 12, 3))
 """Each item belongs to the first size it is long enough for; shorter items match by chance
 and are not looked for."""
 
@@ -59,11 +69,11 @@ def _plain(text: str) -> str:
     return lowered.replace("\n", " ").replace("\t", " ").replace("\r", " ")
 
 
-def repetitions(recall: float, edit_rate: float) -> int:
-    """Samplings needed so that a window with one edit in ``1 / edit_rate`` characters is met
-    with probability ``recall``; an edit sets about four output places apart."""
-    same = max(0.05, 1 - 4 * edit_rate / 2) ** SAMPLED_PLACES
-    return int(np.ceil(np.log(1 - recall) / np.log(1 - same)))
+def repetitions(recall: float, edit_rate: float, windows: int = 1) -> int:
+    """Samplings needed so that one of ``windows`` windows with one edit in ``1 / edit_rate``
+    characters is met with probability ``recall``; an edit sets about two output places apart."""
+    same = max(0.05, 1 - 2 * edit_rate) ** SAMPLED_PLACES
+    return 1 if same == 1 else int(np.ceil(np.log(1 - recall) / np.log(1 - same) / windows))
 
 
 @lru_cache(maxsize=16)
@@ -79,12 +89,20 @@ def _walk(length: int, samplings: int, seed: int) -> tuple[np.ndarray, np.ndarra
     return rng.integers(0, 2, (places, 256), dtype=np.uint8), factors, rng.integers(1, 2**63, 256, dtype=np.uint64)
 
 
-def window_hashes(codes: np.ndarray, starts: np.ndarray, length: int, samplings: int, seed: int = 7) -> np.ndarray:
-    """A hash per sampling (rows) and window (columns) of the windows' CGK embeddings. A walk
-    that leaves its window copies a padding character from there on."""
-    bits, factors, value = _walk(length, samplings, seed)
+def window_hashes(codes: np.ndarray, starts: np.ndarray, length: int, samplings: int) -> np.ndarray:
+    """A hash per sampling (rows) and window (columns) of the windows' CGK embeddings, the
+    samplings dealt out to :data:`WALKS` walks."""
     padded = np.append(codes, np.uint8(0))
     sums = np.zeros((samplings, len(starts)), dtype=np.uint64)
+    for seed in range(min(WALKS, samplings)):
+        _add_walk(sums[seed::WALKS], padded, starts, length, seed)
+    return sums
+
+
+def _add_walk(sums: np.ndarray, padded: np.ndarray, starts: np.ndarray, length: int, seed: int) -> None:
+    """Adds up the hashes of one walk's samplings. A walk that leaves its window copies a padding
+    character from there on."""
+    bits, factors, value = _walk(length, len(sums), seed)
     for low in range(0, len(starts), _WINDOWS_AT_ONCE):
         part = slice(low, low + _WINDOWS_AT_ONCE)
         at = starts[part].astype(np.int64)
@@ -99,7 +117,6 @@ def window_hashes(codes: np.ndarray, starts: np.ndarray, length: int, samplings:
             at += bits[place][current]
             if place >= length:
                 np.minimum(at, end, out=at)
-    return sums
 
 
 def edit_distance_in(item: str, text: str) -> tuple[int, int]:
@@ -218,7 +235,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_rate: float
     spark = docs.sparkSession
     distinct = benchmark.where(F.length("text") >= SIZES[-1].shortest).groupBy("text").agg(F.min("item_id").alias("item_id"))
     blocks = -(-distinct.count() // ITEMS_PER_BLOCK)
-    samplings, schema = repetitions(recall, edit_rate / 2), "doc_id long, item long, edits int, ends_at long"
+    schema = "doc_id long, item long, edits int, ends_at long"
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
         rows = distinct.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
@@ -231,7 +248,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_rate: float
             own = {i: t for i, t in left.items() if len(t) >= size.shortest}
             left = {i: t for i, t in left.items() if i not in own}
             if own:
-                indexes.append(Index.build(own, size, samplings))
+                indexes.append(Index.build(own, size, repetitions(recall, edit_rate, size.filled)))
         shared = spark.sparkContext.broadcast((indexes, texts))
 
         def search(parts, shared=shared):

@@ -65,6 +65,16 @@ def test_leaks_are_found_and_clean_documents_left(spark, make_docs):
     assert decontaminate.find_benchmark_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_heavily_edited_short_items_are_found(spark, make_docs):
+    rng, letters = random.Random(3), "abcdefghijklmnopqrstuvwxyz "
+    for shortest, longest in ((80, 110), (40, 60), (20, 30)):
+        items = ["".join(rng.choices(letters, k=rng.randint(shortest, longest))) for _ in range(150)]
+        texts = [prose(i, 12 + i % 9) + " " + edited(t, len(t) // 10, i) + " " + prose(i + 50, 20) for i, t in enumerate(items)]
+        near = {i for i, t in enumerate(items) if decontaminate.edit_distance_in(t, texts[i])[0] <= len(t) // 10}
+        found = decontaminate.find_benchmark_items(make_docs(texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+        assert len(near) == 150 and len({r.doc_id for r in found.collect() if r.doc_id == r.item_id}) >= 0.95 * len(near)
+
+
 def labelled(spark, count):
     """Made-up labels: insults make a text toxic, and one group is named in toxic texts mostly."""
     rows = []
