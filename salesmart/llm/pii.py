@@ -2,7 +2,9 @@
 
 Emails, IP addresses, payment cards and phone numbers are found by their form. What remains
 around them can still tell whose they are, so the corpus is asked: a word that occurs near one
-entity and hardly anywhere else carries most of the information about it. With p over documents,
+entity and hardly anywhere else carries most of the information about it. Most entities are too
+rare to tell, so mail addresses also count together by domain, and all entities by kind. With p
+over documents,
 
     disclosure = log(p(word, entity) / (p(word) p(entity))) / -log p(entity)
 
@@ -92,49 +94,76 @@ def entity_spans(text: Column) -> Column:
     return F.sort_array(F.concat(where(text.contains("@"), emails), where(text.rlike("[0-9]"), numbers)))
 
 
-def disclosing_words(docs: DataFrame, scratch: Scratch, generalise_from: float, least_contexts: int) -> DataFrame:
+def _groups(text: Column, span: Column) -> Column:
+    """What an entity counts for: itself, its mail domain if it has one, and its kind."""
+    entity = F.lower(F.substring(text, span["start"] + 1, span["stop"] - span["start"]))
+    names = F.array(entity, F.when(span["kind"] == "email", F.regexp_extract(entity, "@.*", 0)), F.lit(""))
+    return F.transform(F.array_compact(names), lambda name: F.struct(span["kind"].alias("kind"), name.alias("name")))
+
+
+def _words_near(text: Column, spans: Column) -> Column:
+    """The lower-cased words around the entities; the outermost may be cut off and are left out."""
+
+    def around(span: Column) -> Column:
+        low = F.greatest(span["start"] - CONTEXT_CHARACTERS, F.lit(0))
+        before = F.regexp_replace(F.substring(text, low + 1, span["start"] - low), r"^\p{L}+", "")
+        after = F.regexp_replace(F.substring(text, span["stop"] + 1, F.lit(CONTEXT_CHARACTERS)), r"\p{L}+$", "")
+        return F.concat_ws(" ", before, after)
+
+    return _words(F.array_join(F.transform(spans, around), " "))
+
+
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
+
+
+def disclosing_words(docs: DataFrame, scratch: Scratch, generalise_from: float, least_documents: int) -> DataFrame:
     """Words that disclose an entity: ``word``, the entity's ``kind`` and the ``disclosure``.
 
-    A pair counts from ``least_contexts`` different surroundings on; copies of one document have
-    the same surroundings, and by themselves prove nothing.
+    A pair counts from ``least_documents`` different texts on; copies of one document by themselves
+    prove nothing. Nor does a pair that chance alone would bring about: with few documents, or a
+    group of entities that many documents mention, some rare words always fall together with it.
     """
-    text = F.coalesce("text", F.lit(""))
-    located = docs.select(text.alias("text"), F.explode(entity_spans(F.col("text"))).alias("span"))
-    start, stop = F.col("span.start"), F.col("span.stop")
-    low = F.greatest(start - CONTEXT_CHARACTERS, F.lit(0))
-    # The outermost words may be cut off and are left out.
-    before = F.regexp_replace(F.substring("text", low + 1, start - low), r"^\p{L}+", "")
-    after = F.regexp_replace(F.substring("text", stop + 1, F.lit(CONTEXT_CHARACTERS)), r"\p{L}+$", "")
+    text, spans = F.coalesce("text", F.lit("")), F.col("spans")
+    located = docs.select(text.alias("text"), entity_spans(text).alias("spans")).where(F.size("spans") > 0)
     mentions = scratch.save(
         located.select(
-            F.col("span.kind").alias("kind"),
-            F.lower(F.substring("text", start + 1, stop - start)).alias("entity"),
-            F.lower(F.concat_ws(" ", before, after)).alias("context"),
-        ).groupBy("kind", "entity", "context").agg(F.count("*").alias("documents")),
+            F.struct(F.xxhash64("text"), F.length("text")).alias("key"),
+            F.array_distinct(F.flatten(F.transform(spans, lambda s: _groups(F.col("text"), s)))).alias("groups"),
+            _words_near(F.col("text"), spans).alias("words"),
+        ).groupBy("key").agg(F.first("groups").alias("groups"), F.first("words").alias("words"), F.count("*").alias("documents")),
         "mentions",
     )
-    near = mentions.select(
-        "kind", "entity", "documents", F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(_WORD), F.lit(0)))).alias("word")
+    # No pair has more documents than its group, so rare groups go before they meet the words.
+    named = mentions.select("key", "documents", F.explode("groups").alias("group"))
+    groups = named.groupBy("group").agg(F.sum("documents").alias("group_documents"), F.count("*").alias("different"))
+    frequent = named.join(groups.where(F.col("different") >= least_documents), "group")
+    by_key = frequent.groupBy("key").agg(F.collect_list(F.struct("group", "group_documents")).alias("found"))
+    met = mentions.select("key", "documents", "words").join(by_key, "key").select("documents", "words", F.explode("found").alias("found"))
+    pairs = (
+        met.select("documents", "found.*", F.explode("words").alias("word")).groupBy("group", "group_documents", "word")
+        .agg(F.sum("documents").alias("together"), F.count("*").alias("different")).where(F.col("different") >= least_documents)
     )
-    pairs = near.groupBy("kind", "entity", "word").agg(F.sum("documents").alias("together"), F.count("*").alias("contexts"))
-    entities = mentions.groupBy("kind", "entity").agg(F.sum("documents").alias("entity_documents"))
     whole = docs.agg(F.count("*").alias("all_documents"))
-    share = F.col("all_documents") / F.col("entity_documents")
+    share = F.col("all_documents") / F.col("group_documents")
 
     # The corpus is counted word by word before the join, which then meets each word once. Joining
     # its words first would give a row for every document of every candidate.
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))).alias("word"))
-    frequency = words.groupBy("word").agg(F.count("*").alias("word_documents"))
+    frequency = docs.select(F.explode(_words(text)).alias("word")).groupBy("word").agg(F.count("*").alias("word_documents"))
     disclosure = F.log(share * F.col("together") / F.greatest("word_documents", "together")) / F.log(share)
+    # Chernoff's bound on the probability that a word unrelated to the group meets it this often.
+    # Under one in the square of all documents, hardly any word does so by chance.
+    apart = F.greatest(F.col("word_documents") - F.col("together"), F.lit(0))
+    tried = F.col("different") + apart
+    evidence = F.col("different") * F.log(share * F.col("different") / tried) + F.when(apart > 0, apart * F.log(apart / tried / (1 - 1 / share))).otherwise(0)
     return (
-        pairs.where(F.col("contexts") >= least_contexts).join(entities, ["kind", "entity"]).join(frequency, "word")
-        .crossJoin(F.broadcast(whole)).where(share > 1).withColumn("disclosure", disclosure)
-        .where(F.col("disclosure") >= generalise_from)
-        .groupBy("word").agg(F.max_by("kind", F.struct("disclosure", "kind")).alias("kind"), F.max("disclosure").alias("disclosure"))
+        pairs.join(frequency, "word").crossJoin(F.broadcast(whole)).where(share > 1).withColumn("disclosure", disclosure)
+        .where((F.col("disclosure") >= generalise_from) & (evidence >= 2 * F.log("all_documents")))
+        .groupBy("word").agg(F.max_by("group.kind", F.struct("disclosure", "group.kind")).alias("kind"), F.max("disclosure").alias("disclosure"))
     )
 
 
-def with_personal_spans(docs: DataFrame, generalise_from: float = 0.8, remove_from: float = 0.95, least_contexts: int = 3) -> DataFrame:
+def with_personal_spans(docs: DataFrame, generalise_from: float = 0.8, remove_from: float = 0.95, least_documents: int = 3) -> DataFrame:
     """The documents, all columns kept, with ``pii_spans``: the entities and disclosing words of
     each whole text by start, as structs of ``start``, ``rank``, ``stop`` (code points, end
     exclusive) and ``kind``. Words have the kind ``email-word`` and so on if they are to be
@@ -144,15 +173,14 @@ def with_personal_spans(docs: DataFrame, generalise_from: float = 0.8, remove_fr
     """
     scratch = Scratch(docs.sparkSession, "pii")
     kind = F.when(F.col("disclosure") >= remove_from, F.lit("word")).otherwise(F.concat("kind", F.lit("-word")))
-    found = disclosing_words(docs, scratch, generalise_from, least_contexts).select("word", kind.alias("kind"))
+    found = disclosing_words(docs, scratch, generalise_from, least_documents).select("word", kind.alias("kind"))
     disclosing = scratch.save(found, "disclosing")
     if disclosing.isEmpty():
         return docs.withColumn("pii_spans", entity_spans(F.col("text")))
     # Equal texts hold equal words, so what was found is kept by text.
     key = F.struct(F.xxhash64("text"), F.length("text"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
     by_text = scratch.save(
-        docs.select(key.alias("_key"), F.explode(words).alias("word")).join(disclosing, "word").distinct()
+        docs.select(key.alias("_key"), F.explode(_words(F.col("text"))).alias("word")).join(disclosing, "word").distinct()
         .groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("word", "kind"))).alias("_words")),
         "by-text",
     )

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from salesmart.llm import pii
+from tests.llm.conftest import prose
 
 # All addresses, numbers and names here are made up for the test.
 TEXTS = [
@@ -57,6 +58,26 @@ def test_copies_prove_nothing(make_docs):
     assert {s.kind for r in pii.with_personal_spans(docs).collect() for s in r.pii_spans} == {"email"}
 
 
+def marked(docs):
+    """The words found to disclose something, of all documents."""
+    rows = pii.with_personal_spans(docs).collect()
+    return {r.text[s.start : s.stop] for r in rows for s in r.pii_spans if s.kind.endswith("word")}
+
+
+def test_one_signature_in_different_documents_counts_each_time(make_docs):
+    # The signature is made up for the test.
+    signature = "with the kindest regards of all of us here at the office, Marlowe box@firm.example at the office with the kindest regards of all of us here"
+    others = [f"{prose(i, 30)} with the kindest regards of all of us here at the office" for i in range(80)]
+    assert marked(make_docs([*(f"{prose(100 + i, 30)} {signature}" for i in range(5)), *others])) == {"Marlowe"}
+
+
+def test_rare_entities_count_by_domain_and_kind(make_docs):
+    # All addresses and names are made up for the test.
+    mails = [f"{prose(i, 9)} ask Acme by p{i}@firm.example for the sea" for i in range(4)]
+    hosts = [f"{prose(i, 9)} ask Gateway by 10.0.{i}.1 for the sea" for i in range(4)]
+    assert marked(make_docs([*mails, *hosts, *(prose(i, 30) + " ask by for" for i in range(80))])) == {"Acme", "Gateway"}
+
+
 def test_empty_table_keeps_its_columns(make_docs):
     docs = make_docs([])
     assert pii.sanitise(docs).columns == docs.columns and pii.sanitise(docs).count() == 0
