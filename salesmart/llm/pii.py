@@ -1,10 +1,10 @@
 """Finding and sanitising personal data, and the words that give it away.
 
 Emails, IP addresses, payment cards and phone numbers are found by their form. What remains
-around them can still tell whose they are, so the corpus is asked: a word that occurs near one
-entity and hardly anywhere else carries most of the information about it. Most entities are too
-rare to tell, so mail addresses also count together by domain, and all entities by kind. With p
-over documents,
+around them can still tell whose they are, so the corpus is asked: a word that occurs in documents
+with one entity, at any place, and hardly in others carries most of the information about it. Most
+entities are too rare to tell, so mail addresses also count together by domain, and all entities
+by kind. With p over documents,
 
     disclosure = log(p(word, entity) / (p(word) p(entity))) / -log p(entity)
 
@@ -34,9 +34,6 @@ _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _WORD = r"\p{L}+"
 
-CONTEXT_CHARACTERS = 60
-"""How far from an entity a word counts as near it."""
-
 _SPANS = "array<struct<start:int,rank:int,stop:int,kind:string>>"
 
 
@@ -101,18 +98,6 @@ def _groups(text: Column, span: Column) -> Column:
     return F.transform(F.array_compact(names), lambda name: F.struct(span["kind"].alias("kind"), name.alias("name")))
 
 
-def _words_near(text: Column, spans: Column) -> Column:
-    """The lower-cased words around the entities; the outermost may be cut off and are left out."""
-
-    def around(span: Column) -> Column:
-        low = F.greatest(span["start"] - CONTEXT_CHARACTERS, F.lit(0))
-        before = F.regexp_replace(F.substring(text, low + 1, span["start"] - low), r"^\p{L}+", "")
-        after = F.regexp_replace(F.substring(text, span["stop"] + 1, F.lit(CONTEXT_CHARACTERS)), r"\p{L}+$", "")
-        return F.concat_ws(" ", before, after)
-
-    return _words(F.array_join(F.transform(spans, around), " "))
-
-
 def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
 
@@ -130,7 +115,7 @@ def disclosing_words(docs: DataFrame, scratch: Scratch, generalise_from: float,
         located.select(
             F.struct(F.xxhash64("text"), F.length("text")).alias("key"),
             F.array_distinct(F.flatten(F.transform(spans, lambda s: _groups(F.col("text"), s)))).alias("groups"),
-            _words_near(F.col("text"), spans).alias("words"),
+            _words(_rewritten(F.col("text"), spans, lambda s: F.lit(" "))).alias("words"),
         ).groupBy("key").agg(F.first("groups").alias("groups"), F.first("words").alias("words"), F.count("*").alias("documents")),
         "mentions",
     )
@@ -198,19 +183,26 @@ def _word_spans(text: Column, words: Column) -> Column:
     )))
 
 
-def sanitised(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets, or removed if that is ``word``.
-    Overlapping spans count as one, named after the first."""
+def _rewritten(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
+    """The text with each span replaced by its label. Overlapping spans count as one, the first."""
 
     def step(state: Column, span: Column) -> Column:
-        label = F.when(span["kind"] == "word", "").otherwise(F.concat(F.lit("["), F.upper(F.split(span["kind"], "-")[0]), F.lit("]")))
         gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        written = F.when(span["start"] >= state["at"], F.concat(state["text"], gap, label)).otherwise(state["text"])
+        written = F.when(span["start"] >= state["at"], F.concat(state["text"], gap, label(span))).otherwise(state["text"])
         return F.struct(F.greatest(state["at"], span["stop"]).alias("at"), written.alias("text"))
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    done = F.aggregate(spans, begin, step, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+    return F.aggregate(spans, begin, step, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
+
+
+def sanitised(text: Column, spans: Column) -> Column:
+    """The text with each span replaced by its kind in brackets, or removed if that is ``word``.
+    Overlapping spans count as one, named after the first."""
+
+    def label(span: Column) -> Column:
+        return F.when(span["kind"] == "word", "").otherwise(F.concat(F.lit("["), F.upper(F.split(span["kind"], "-")[0]), F.lit("]")))
+
+    return F.when(F.size(spans) > 0, _rewritten(text, spans, label)).otherwise(text)
 
 
 def sanitise(docs: DataFrame, **thresholds) -> DataFrame:

@@ -71,6 +71,12 @@ def test_one_signature_in_different_documents_counts_each_time(make_docs):
     assert marked(make_docs([*(f"{prose(100 + i, 30)} {signature}" for i in range(5)), *others])) == {"Marlowe"}
 
 
+def test_name_in_the_heading_belongs_to_the_address_at_the_end(make_docs):
+    # The letters are made up for the test.
+    letters = [f"Marlowe\n{prose(i, 60)} box@firm.example" for i in range(4)]
+    assert marked(make_docs([*letters, *(prose(100 + i, 60) for i in range(80))])) == {"Marlowe"}
+
+
 def test_rare_entities_count_by_domain_and_kind(make_docs):
     # All addresses and names are made up for the test.
     mails = [f"{prose(i, 9)} ask Acme by p{i}@firm.example for the sea" for i in range(4)]
