@@ -100,12 +100,14 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """The MinHash fingerprint of every document, next to that of an edited copy whose last third
-    is the beginning of the next document, and how alike the fingerprints are."""
+    is the beginning of the next document, how alike the fingerprints are, and the group of
+    near-duplicates that the document belongs to. Rows that share an id share the group."""
     docs = table(spark, folder, "documents")
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = minhash.with_next_text(docs, ranges)
     found = rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), minhash.compare_with_next("text", "next_text").alias("found"))
-    return found.select(
+    groups = minhash.near_duplicates(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.min("component_id").alias("component_id"))
+    return found.join(groups, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
         "doc_id", "n_chars", "found.edited_sha256", F.lower(F.hex("found.fingerprint")).alias("fingerprint"),
-        F.lower(F.hex("found.edited_fingerprint")).alias("edited_fingerprint"), "found.near_edited", "found.near_next",
+        F.lower(F.hex("found.edited_fingerprint")).alias("edited_fingerprint"), "found.near_edited", "found.near_next", "component_id",
     )

@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 import xxhash
 
-from salesmart.llm import minhash, repeated_text, simhash
+from salesmart.llm import jobs, minhash, repeated_text, simhash
 from salesmart.llm.components import connected_components
 from salesmart.llm.storage import Scratch
+from tests.llm.conftest import prose
 
 
 @pytest.mark.parametrize("length", [40, 400])
@@ -123,3 +124,10 @@ def test_next_text_crosses_ranges(make_docs, texts):
 def test_empty_tables(make_docs):
     empty = make_docs([])
     assert repeated_text.remove_repeated(empty).count() == simhash.near_duplicates(empty).count() == minhash.near_duplicates(empty).count() == minhash.with_next_text(empty, 4).count() == 0
+
+
+def test_fingerprints_name_the_group_of_near_duplicates(spark, make_docs, tmp_path):
+    texts = [prose(1, 200), prose(2, 200), prose(1, 200) + " end", None]
+    make_docs(texts, [5, 6, 7, None]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.document_fingerprints(spark, str(tmp_path)).collect()
+    assert len(rows) == 4 and {r.doc_id: r.component_id for r in rows} == {5: 5, 6: 6, 7: 5, None: None}
