@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontaminate, minhash, packing, pii, repeated_text, simhash, token_lengths, token_store, toxicity, warc
+from salesmart.llm import (
+    bit_planes, decontaminate, minhash, packing, pii, repeated_text, simhash, token_alignment, token_lengths, token_store, toxicity, vector_graph, warc,
+)
 from salesmart.llm.storage import Scratch
 
 TRAINING_TEXTS = 20_000
@@ -111,3 +113,19 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_chars", "found.edited_sha256", F.lower(F.hex("found.fingerprint")).alias("fingerprint"),
         F.lower(F.hex("found.edited_fingerprint")).alias("edited_fingerprint"), "found.near_edited", "found.near_next", "component_id",
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two vocabularies cut every document, and how well their tokens correspond."""
+    return token_alignment.align(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster around one of 16 centroids, after three rounds."""
+    return bit_planes.cluster(table(spark, folder, "embeddings"), clusters=16, rounds=3)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    rows = table(spark, folder, "embeddings")
+    return vector_graph.nearest_vectors(rows, rows.where("vec_id % 100 = 0"), count=10)

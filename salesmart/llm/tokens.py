@@ -26,7 +26,7 @@ _WORD_WITH_SPACE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 # Byte-level vocabularies write each byte as a printable character: itself where it is
 # printable in Latin-1, else the next free one from U+0100 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_CHARACTERS = {
+BYTE_CHARACTERS = {
     byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)
 }
 _PUNCTUATION = ".,;:!?)(\"%*#&$|-"
@@ -64,7 +64,7 @@ class WordCache(dict):
         if latin and lowered != letters and lowered.isalpha():
             return self[lowered]
         if latin and lowered == letters:
-            written = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            written = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
             ids = [token.id for token in self.model.tokenize(written)]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
