@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,16 +28,18 @@ from pyspark.sql import functions as F
 from salesmart.llm.storage import Scratch
 from salesmart.llm.tokens import BYTE_CHARACTERS
 
-LINKS_PER_BLOCK = 1_000_000
+CHARACTERS_PER_BLOCK = 2_000_000
 CACHED_CHUNKS, CACHED_LENGTH = 300_000, 100
 """Chunks of text a Python worker remembers, and their greatest length."""
 
 _DOCUMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 _BLOCKS = f"block long, {_DOCUMENT}, links binary, pairs array<long>, documents array<int>"
 
-# Neither tokenizer has a token that goes on after a space that follows something else, so a text
-# can be cut there. A chunk begins with its space, and white space at the end stays with the last.
-_CHUNK = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?|\s+")
+# Chunks end where no token of either side goes on: before white space that follows something
+# else, and between a word and what is no word. The first kind is a whole word, mostly with the
+# space before it; the second is anything else up to white space.
+_CHUNK = re.compile(r"[ \n]?[^\W\d_²]++(?=[\W_]|\Z)|\s*+\S++(?:\r\s*+\S++)*+(?:\r\s*+\Z)?|\s++")
+_GOES_ON = re.compile(r"\S[^\S\r]|[^\W\d_²][\W_]")
 
 
 class PairedTokens(dict):
@@ -55,31 +59,38 @@ class PairedTokens(dict):
         self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
         for token, number in vocabulary.items():
             self.bytes_a[number] = b"".join(bytes([to_byte.get(c, ord(c) & 255)]) for c in token)
-        self.bytes_b = [
-            bytes([int(piece[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", piece) else piece.replace("▁", " ").encode()
-            for piece in map(self.pieces.id_to_piece, range(self.pieces.get_piece_size()))
-        ]
+        pieces = [self.pieces.id_to_piece(n).replace("▁", " ") for n in range(self.pieces.get_piece_size())]
+        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(n) else p.encode() for n, p in enumerate(pieces)]
         self.lengths = [np.array([len(b) for b in side]) for side in (self.bytes_a, self.bytes_b)]
-
-    def __missing__(self, chunk: str) -> tuple[bytes, bytes] | None:
-        a = self.byte_level.encode(chunk, add_special_tokens=False).ids
-        b = self.pieces.encode(chunk[1:])  # it puts a space before the text itself
-        written = chunk.encode()
-        right = b"".join(map(self.bytes_a.__getitem__, a)) == written == b"".join(map(self.bytes_b.__getitem__, b))
-        found = tuple(np.array(ids, dtype="<u4").tobytes() for ids in (a, b)) if right else None
-        if len(chunk) <= CACHED_LENGTH:
-            if len(self) >= CACHED_CHUNKS:
-                self.clear()
-            self[chunk] = found
-        return found
-
-    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a space and the text; none if the text is null or empty, or if either
-        side's tokens don't give its bytes back."""
-        found = [self[chunk] for chunk in _CHUNK.findall(" " + text)] if text else [None]
-        if None in found:
-            found = []
-        return tuple(np.frombuffer(b"".join([f[side] for f in found]), dtype="<u4").astype(np.int64) for side in (0, 1))
+        special = (self.pieces.is_byte, self.pieces.is_control, self.pieces.is_unknown)
+        goes_on = any(_GOES_ON.search(p) for n, p in enumerate(pieces) if not any(kind(n) for kind in special))
+        self.chunk = re.compile(r"(?s).+") if goes_on else _CHUNK
+
+    def _learn(self, chunks: list[str]) -> None:
+        found = self.byte_level.encode_batch_fast(chunks, add_special_tokens=False)
+        # A text gets a space of its own in front. Before a line break, which is a token by itself,
+        # that space can't join the chunk, and both are cut off again.
+        pieces = self.pieces.encode(["\n" + chunk for chunk in chunks], num_threads=1)
+        for chunk, a, b in zip(chunks, [f.ids for f in found], [ids[2:] for ids in pieces], strict=True):
+            right = b"".join([self.bytes_a[i] for i in a]) == chunk.encode() == b"".join([self.bytes_b[i] for i in b])
+            self[chunk] = (array("I", a).tobytes(), array("I", b).tobytes()) if right else None
+
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, the ids of a space and the text; none if the text is null or empty, or
+        if either side's tokens don't give its bytes back."""
+        if len(self) > CACHED_CHUNKS:
+            self.clear()
+        cut = [self.chunk.findall(" " + text) if text else [] for text in texts]
+        new = list(set(chain.from_iterable(cut)) - self.keys())
+        self._learn(new)
+        for chunks in cut:
+            found = [self[chunk] for chunk in chunks]
+            if None in found:
+                found = []
+            yield tuple(np.frombuffer(b"".join([f[side] for f in found]), dtype="<u4").astype(np.int64) for side in (0, 1))
+        for chunk in new:
+            if len(chunk) > CACHED_LENGTH:
+                del self[chunk]
 
 
 @lru_cache(maxsize=1)
@@ -119,75 +130,61 @@ def _numbers(most: int) -> np.ndarray:
     return np.array([[f"{mark}{n}" for n in range(most)] for mark in ",|;"], dtype=f"S{width}").view(np.uint8).reshape(3, most, width)
 
 
-class Block:
-    """Documents whose tokens are aligned together."""
-
-    def __init__(self, tokens: PairedTokens, numbers: np.ndarray):
-        self.tokens, self.numbers = tokens, numbers
-        self.doc_ids: list = []
-        self.sides: tuple[list, list] = ([], [])
-        self.size = 0
-
-    def add(self, doc_id, text: str | None) -> None:
-        self.doc_ids.append(doc_id)
-        for side, ids in zip(self.sides, self.tokens.encode(text), strict=True):
-            side.append(ids)
-            self.size += len(ids)
-
-    def aligned(self, block: int) -> pd.DataFrame:
-        """A row for each document, and a last one with the pairs that the block's links refer to."""
-        size = [np.array([len(ids) for ids in side]) for side in self.sides]
-        a, b = (np.concatenate(side) for side in self.sides)
-        ends = [np.cumsum(lengths[ids]) for lengths, ids in zip(self.tokens.lengths, (a, b), strict=True)]
-        document = np.repeat(np.arange(len(self.doc_ids)), size[0])
-        groups = group_ends(*ends)
-        first = np.flatnonzero(np.diff(groups[0], prepend=-1))
-        n_groups = np.bincount(document[first], minlength=len(self.doc_ids))
-        at_a, at_b = overlaps(*ends)
-        pairs, link = np.unique(a[at_a] << 32 | b[at_b], return_inverse=True)
-        of_link = document[at_a]
-        different = np.unique(of_link * max(1, len(pairs)) + link)
-        holding = np.bincount(different % max(1, len(pairs)), minlength=len(pairs))
-        n_links = np.bincount(of_link, minlength=len(self.doc_ids))
-        stop = np.cumsum(n_links)
-        rows = pd.DataFrame({
-            "block": block, "doc_id": self.doc_ids, "n_a": size[0], "n_b": size[1], "n_groups": n_groups, "n_links": n_links,
-            "groups_sha256": self._digests(a, b, groups, size),
-            "links": [link[e - n : e].astype("<u4").tobytes() for n, e in zip(n_links, stop, strict=True)],
-            "pairs": None, "documents": None,
-        })
-        last = pd.DataFrame({"block": [block], "groups_sha256": None, "links": None, "pairs": [pairs], "documents": [holding.astype(np.int32)]})
-        return pd.concat([rows, last]).astype(dict.fromkeys(("doc_id", "n_a", "n_b", "n_groups", "n_links"), "Int64"))
-
-    def _digests(self, a: np.ndarray, b: np.ndarray, groups: tuple[np.ndarray, np.ndarray], size: list[np.ndarray]) -> list[str]:
-        """The digest of each document's groups, written out in order."""
-        in_a, in_b = (np.bincount(g, minlength=len(np.unique(groups[0]))) for g in groups)
-        place_a = np.arange(len(a)) + (np.cumsum(in_b) - in_b)[groups[0]]
-        place_b = np.arange(len(b)) + np.cumsum(in_a)[groups[1]]
-        written = np.zeros((len(a) + len(b), self.numbers.shape[2]), dtype=np.uint8)
-        written[place_a] = self.numbers[np.where(np.diff(groups[0], prepend=-1) > 0, 2, 0), a]
-        written[place_b] = self.numbers[np.where(np.diff(groups[1], prepend=-1) > 0, 1, 0), b]
-        stop = np.cumsum(size[0] + size[1])
-        return [
-            hashlib.sha256(written[e - n : e].tobytes().replace(b"\0", b"")[1:]).hexdigest() if n else ""
-            for n, e in zip(size[0] + size[1], stop, strict=True)
-        ]
+def _written(ids: tuple[np.ndarray, np.ndarray], groups: tuple[np.ndarray, np.ndarray], size: np.ndarray, numbers: np.ndarray) -> list[str]:
+    """The digest of each document's groups, written out in order. ``size`` is the number of tokens
+    of each document."""
+    in_a, in_b = (np.bincount(g, minlength=g[-1] + 1 if len(g) else 0) for g in groups)
+    place_a = np.arange(len(ids[0])) + (np.cumsum(in_b) - in_b)[groups[0]]
+    place_b = np.arange(len(ids[1])) + np.cumsum(in_a)[groups[1]]
+    written = np.zeros((len(place_a) + len(place_b), numbers.shape[2]), dtype=np.uint8)
+    for side, (place, after) in enumerate(((place_a, 2), (place_b, 1))):
+        written[place] = numbers[np.where(np.diff(groups[side], prepend=-1) > 0, after, 0), ids[side]]
+    return [
+        hashlib.sha256(written[stop - n : stop].tobytes().replace(b"\0", b"")[1:]).hexdigest() if n else ""
+        for n, stop in zip(size.tolist(), np.cumsum(size).tolist(), strict=True)
+    ]
+
+
+def align_block(number: int, doc_ids: list, texts: list[str | None], tokens: PairedTokens, numbers: np.ndarray) -> pd.DataFrame:
+    """Aligns documents together: a row for each, and a last one with the pairs that their links
+    refer to."""
+    sides = list(zip(*tokens.encode(texts), strict=True))
+    size, (a, b) = [np.array([len(ids) for ids in side]) for side in sides], [np.concatenate(side) for side in sides]
+    ends = [np.cumsum(lengths[ids]) for lengths, ids in zip(tokens.lengths, (a, b), strict=True)]
+    document = np.repeat(np.arange(len(texts)), size[0])
+    groups = group_ends(*ends)
+    at_a, at_b = overlaps(*ends)
+    of_link = document[at_a]
+    pairs, link = np.unique(a[at_a] << 32 | b[at_b], return_inverse=True)
+    in_document = np.unique(of_link * max(1, len(pairs)) + link)
+    holding = np.bincount(in_document % max(1, len(pairs)), minlength=len(pairs)).astype(np.int32)
+    n_links = np.bincount(of_link, minlength=len(texts))
+    rows = pd.DataFrame({
+        "block": number, "doc_id": doc_ids, "n_a": size[0], "n_b": size[1],
+        "n_groups": np.bincount(document[np.flatnonzero(np.diff(groups[0], prepend=-1))], minlength=len(texts)), "n_links": n_links,
+        "groups_sha256": _written((a, b), groups, size[0] + size[1], numbers),
+        "links": [part.astype("<u4").tobytes() for part in np.split(link, np.cumsum(n_links)[:-1])],
+        "pairs": None, "documents": None,
+    })
+    last = pd.DataFrame({"block": [number], "groups_sha256": None, "links": None, "pairs": [pairs], "documents": [holding]})
+    return pd.concat([rows, last]).astype(dict.fromkeys(("doc_id", "n_a", "n_b", "n_groups", "n_links"), "Int64"))
 
 
 def _align(byte_level_path: str, piece_path: str):
     def run(parts: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = paired_tokens(byte_level_path, piece_path)
         numbers = _numbers(max(map(len, tokens.lengths)))
-        number = TaskContext.get().partitionId() << 32
-        block = Block(tokens, numbers)
+        number, doc_ids, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
         for part in parts:
             for doc_id, text in zip(part["doc_id"], part["text"], strict=True):
-                block.add(doc_id, text)
-                if block.size >= LINKS_PER_BLOCK:
-                    yield block.aligned(number)
-                    block, number = Block(tokens, numbers), number + 1
-        if block.doc_ids:
-            yield block.aligned(number)
+                doc_ids.append(doc_id)
+                texts.append(text)
+                size += len(text or "")
+                if size >= CHARACTERS_PER_BLOCK:
+                    yield align_block(number, doc_ids, texts, tokens, numbers)
+                    number, doc_ids, texts, size = number + 1, [], [], 0
+        if texts:
+            yield align_block(number, doc_ids, texts, tokens, numbers)
 
     return run
 

@@ -57,10 +57,10 @@ def plain_alignment(texts, byte_level, pieces):
 
 @pytest.mark.parametrize("block", [500, 1_000_000])
 def test_every_document_is_aligned_as_token_by_token(make_docs, texts, tokenizers, monkeypatch, block):
-    monkeypatch.setattr("salesmart.llm.token_alignment.LINKS_PER_BLOCK", block)
+    monkeypatch.setattr("salesmart.llm.token_alignment.CHARACTERS_PER_BLOCK", block)
     odd = [
         "a  b", " lead", "trail ", "line\nbreak \n", "\ttab", "<s> and <|endoftext|> here", "under▁score", "▁", "x\r\ny();\r", "\x00\x1c \x1f",
-        "naïve ﬁne é", "日本語 テキスト", "😀 👩‍👩‍👧 ok", "no break 　wide", "0x41 <0x41>", "''' don't", "a" * 300, " ",
+        "naïve ﬁne é", "日本語 テキスト", "😀 👩‍👩‍👧 ok", "no break 　wide", "0x41 <0x41>", "''' don't we'll 's", "a²b c². d2e", "x\r", "y \r\n z\r \r", "a\n\nb\n c", "e\u0301a (x)y>z.w", "a" * 300, " ",
     ]
     given = [*texts, *odd, odd[0]]
     paths = f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model"
