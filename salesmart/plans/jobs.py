@@ -8,6 +8,8 @@ and return what they wrote. Everything else is a lazy plan over the exports.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -25,7 +27,7 @@ from salesmart.operators.mart import MART_COLUMNS, MART_TABLE
 from salesmart.operators.specs import ORDER_DATE_COLUMNS, SPECS
 from salesmart.plans.bronze import BRONZE, land_exports, landing_report
 from salesmart.plans.gold import GOLD, mart_from_silver, write_mart
-from salesmart.plans.pipeline import run_pipeline
+from salesmart.plans.pipeline import refresh_repeatedly, run_pipeline
 from salesmart.plans.silver import SILVER, curate_all, read_layer, refresh_report, refresh_silver, refresh_table
 from salesmart.plans.sql import sql_top_spenders
 from salesmart.session import warehouse_root
@@ -91,6 +93,13 @@ def refresh_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_pipeline(spark, source_dir, warehouse_for(spark))
 
 
+def refresh_under_readers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh all layers three times in a warehouse of their own, removing each replaced version
+    at once; rows and stored versions per table."""
+    warehouse = Warehouse(spark, f"{warehouse_root(spark)}-refreshed-{uuid.uuid4().hex}")
+    return refresh_repeatedly(spark, source_dir, warehouse, times=3, keep_seconds=0)
+
+
 def rebuild_silver(warehouse: Warehouse) -> list:
     """Curate the stored bronze tables into silver. Fails if one of them is missing."""
     return refresh_silver(warehouse, read_layer(warehouse, BRONZE, EXPORT_NAMES))

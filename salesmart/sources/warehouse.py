@@ -13,8 +13,14 @@ one. A job stopped mid-write leaves only an unmarked folder, and a rerun simply
 new version. Spark's own ``mode("overwrite")`` deletes the old files before writing, which
 is why it is not used here.
 
-Each committed table is also registered in the session catalog as ``<layer>.<table>`` so
-that it can be queried with ``spark.sql``; a scratch warehouse can leave the catalog alone.
+Each committed table can also be queried by name as ``<layer>.<table>``: a view in the session
+catalog, over a table of its own for every version. A replacement points the view at the new
+version in one step, so a reader finds the old version or the new one at any moment, and a stop
+in between leaves the old one. A scratch warehouse can leave the catalog alone.
+
+Replaced versions stay until :meth:`Warehouse.drop_replaced` removes those older than a given
+age, so that queries which began before a replacement can finish. A process only ever removes
+versions that it wrote itself; :meth:`Warehouse.left_behind` lists what stopped runs left.
 """
 
 from __future__ import annotations
@@ -35,6 +41,9 @@ log = logging.getLogger(__name__)
 VERSION_PREFIX = "version-"
 COMMIT_SUFFIX = ".committed"
 
+_WRITTEN: set[str] = set()
+"""Version folders that this process wrote and hasn't removed."""
+
 
 @dataclass(frozen=True)
 class WrittenTable:
@@ -53,7 +62,6 @@ class Warehouse:
         self.spark = spark
         self.in_catalog = in_catalog
         self.root = root.rstrip("/")
-        self._written: list[str] = []
 
     # ------------------------------------------------------------------ file system
     def _path(self, path: str):
@@ -191,65 +199,96 @@ class Warehouse:
             raise
         rows = int(observation.get["rows"])
         self._write_text(f"{path}{COMMIT_SUFFIX}", str(rows))
-        self._written.append(path)
+        _WRITTEN.add(path)
         self.register(layer, name, path)
         log.info("wrote %s.%s: %d rows to %s", layer, name, rows, path)
         return WrittenTable(layer, name, path, rows)
 
     def drop_older(self, layer: str, name: str, keep: int = 1) -> int:
-        """Remove the versions of a table that this object wrote, except the newest ``keep``
-        versions of all. Versions of other runs stay, since readers may still use them."""
+        """Remove the versions of a table that this process wrote, except the newest ``keep``
+        versions of all. Versions of other processes stay, since readers may still use them."""
         old = [f"{self.table_dir(layer, name)}/{v}" for v in self.versions(layer, name)[max(1, keep) :]]
-        own = [path for path in old if path in self._written]
+        return self._remove(layer, name, old)
+
+    def drop_replaced(self, layer: str, name: str, keep_seconds: float) -> int:
+        """Remove the versions of a table that this process wrote and that were replaced at least
+        ``keep_seconds`` ago. Queries that began before a replacement have that long to finish."""
+        table, versions = self.table_dir(layer, name), self.versions(layer, name)
+        now, old = time.time(), []
+        for newer, version in zip(versions, versions[1:], strict=False):
+            fs, marker = self._path(f"{table}/{newer}{COMMIT_SUFFIX}")
+            if now - fs.getFileStatus(marker).getModificationTime() / 1000 >= keep_seconds:
+                old.append(f"{table}/{version}")
+        return self._remove(layer, name, old)
+
+    def _remove(self, layer: str, name: str, paths: Sequence[str]) -> int:
+        own = [path for path in paths if path in _WRITTEN]
         for path in own:
+            if self.in_catalog:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._version_table(layer, name, path)}")
             for part in (f"{path}{COMMIT_SUFFIX}", path, f"{path}.schema.json"):
                 self._delete_own(part)
-            self._written.remove(path)
+            _WRITTEN.discard(path)
         return len(own)
 
-    def _location(self, layer: str, name: str) -> str | None:
-        """Where the catalog table currently points, or None when it is not registered."""
-        if not self.spark.catalog.tableExists(f"{layer}.{name}"):
+    def stored_versions(self, layer: str, name: str) -> int:
+        """How many versions of a table are in storage, whole or partial, with the current one."""
+        return len(self._version_names(layer, name))
+
+    def left_behind(self, layer: str, name: str) -> list[str]:
+        """Folders of writes that never committed and are older than the current version. A write
+        of another process that is still going on can be among them."""
+        names, current = self._version_names(layer, name), self.current_path(layer, name)
+        open_ = [f"{self.table_dir(layer, name)}/{v}" for v in names if not self._committed(layer, name, v)]
+        return [path for path in open_ if current is not None and path < current]
+
+    # ------------------------------------------------------------------ catalog
+    @staticmethod
+    def _version_table(layer: str, name: str, path: str) -> str:
+        stamp = path.rstrip("/").rsplit(VERSION_PREFIX, 1)[-1].replace("-", "_")
+        return f"`{layer}_versions`.`{name}_{stamp}`"
+
+    def _described(self, table: str, field: str) -> str | None:
+        """A field of a catalog entry's description, or None without the entry."""
+        if not self.spark.catalog.tableExists(table.replace("`", "")):
             return None
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{layer}`.`{name}`").collect()
-        for row in rows:
-            if row[0] == "Location":
-                return row[1]
-        return None
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+        return next((row[1] for row in rows if row[0] == field), "")
+
+    def _register_version(self, layer: str, name: str, path: str) -> str:
+        """The catalog table of one version, created if need be. Versions never change."""
+        table = self._version_table(layer, name, path)
+        if self.spark.catalog.tableExists(table.replace("`", "")):
+            return table
+        location, schema_file = path.replace("'", "\\'"), f"{path}.schema.json"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}_versions` LOCATION '{self.layer_dir(layer)}'")
+        if not self._exists(schema_file):
+            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
+            return table
+        layout = json.loads(self._read_text(schema_file))
+        schema, partitions = StructType.fromJson(layout), layout.get("partitionBy", [])
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        clause = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet{clause} LOCATION '{location}'")
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        return table
 
     def register(self, layer: str, name: str, path: str | None = None) -> None:
-        """Point the catalog table ``layer.name`` at a committed version (by default the
-        current one); nothing is done when it already points there."""
+        """Let ``layer.name`` read a committed version (by default the current one). Readers never
+        find the name missing, and a failure on the way leaves it as it was."""
         path = path or self.current_path(layer, name)
         if path is None or not self.in_catalog:
             return
-        current = self._location(layer, name)
-        if current is not None and current.rstrip("/").endswith(path.split("//")[-1].rstrip("/")):
-            return
         self.create_layer(layer)
-        location = path.replace("'", "\\'")
-        schema_file = f"{path}.schema.json"
-        if current is not None and self._exists(schema_file):
-            layout = json.loads(self._read_text(schema_file))
-            known, schema = self.spark.table(f"`{layer}`.`{name}`").schema, StructType.fromJson(layout)
-            if sorted((f.name, f.dataType.simpleString()) for f in known) == sorted(
-                (f.name, f.dataType.simpleString()) for f in schema
-            ) and not layout.get("partitionBy"):
-                # Readers never see the table missing.
-                self.spark.sql(f"ALTER TABLE `{layer}`.`{name}` SET LOCATION '{location}'")
-                self.spark.catalog.refreshTable(f"`{layer}`.`{name}`")
-                return
-        self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
-        if not self._exists(schema_file):
-            self.spark.sql(f"CREATE TABLE `{layer}`.`{name}` USING parquet LOCATION '{location}'")
+        version, view = self._register_version(layer, name, path), f"`{layer}`.`{name}`"
+        names = StructType.fromJson(json.loads(self._read_text(f"{path}.schema.json"))).names if self._exists(f"{path}.schema.json") else ["*"]
+        query = f"SELECT {', '.join(n if n == '*' else f'`{n}`' for n in names)} FROM {version}"
+        kind = self._described(view, "Type")
+        if kind == "VIEW":
+            if self._described(view, "View Text") != query:
+                self.spark.sql(f"ALTER VIEW {view} AS {query}")
             return
-        layout = json.loads(self._read_text(schema_file))
-        schema = StructType.fromJson(layout)
-        partitions = layout.get("partitionBy", [])
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        clause = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
-        self.spark.sql(
-            f"CREATE TABLE `{layer}`.`{name}` ({columns}) USING parquet{clause} LOCATION '{location}'"
-        )
-        if partitions:
-            self.spark.sql(f"ALTER TABLE `{layer}`.`{name}` RECOVER PARTITIONS")
+        if kind is not None:  # a plain table of that name, which a view can't replace in place
+            self.spark.sql(f"DROP TABLE {view}")
+        self.spark.sql(f"CREATE VIEW {view} AS {query}")

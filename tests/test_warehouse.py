@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from salesmart.plans.bronze import land_exports
+from salesmart.plans.pipeline import refresh_repeatedly
 from salesmart.sources.csv import read_csv_export
 from salesmart.sources.exports import ExportError
 from salesmart.sources.warehouse import Warehouse
@@ -126,3 +128,69 @@ def test_csv_without_columns_fails(spark, tmp_path):
     write_bytes(str(tmp_path / "t" / "part.csv"), b"")
     with pytest.raises(ExportError):
         read_csv_export(spark, str(tmp_path / "t"))
+
+
+def by_state(spark, rows, value):
+    """A table with a partition column, all of whose rows hold one value."""
+    return spark.range(rows).select("id", F.lit(value).alias("value"), F.when(F.col("id") % 3 > 0, F.concat(F.lit("0"), F.col("id") % 3)).alias("state"))
+
+
+def test_readers_by_name_always_find_one_whole_version(spark, warehouse_root):
+    wh, seen, stop = Warehouse(spark, warehouse_root), [], threading.Event()
+    wh.replace("gold", "mart", by_state(spark, 50, 0), partition_by=["state"])
+
+    def read():
+        while not stop.is_set():
+            try:
+                seen.append(tuple(spark.sql("SELECT count(*), min(value), max(value), count(state) FROM gold.mart").first()))
+            except Exception as failure:
+                seen.append(failure)
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for value in range(1, 6):
+        wh.replace("gold", "mart", by_state(spark, 50 + value, value), partition_by=["state"])
+    stop.set()
+    reader.join()
+    whole = [(50 + v, v, v, sum(i % 3 > 0 for i in range(50 + v))) for v in range(6)]
+    assert seen and set(seen) <= set(whole)
+    assert spark.table("gold.mart").where("state = '01'").count() == 18
+
+
+def test_a_stop_before_the_switch_leaves_the_old_version_readable(spark, warehouse_root, monkeypatch):
+    wh = Warehouse(spark, warehouse_root)
+    wh.replace("gold", "stopped", by_state(spark, 5, 1), partition_by=["state"])
+    with monkeypatch.context() as patched:
+        patched.setattr(Warehouse, "register", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            wh.replace("gold", "stopped", by_state(spark, 6, 2), partition_by=["state"])
+    assert spark.table("gold.stopped").count() == 5
+    wh.register("gold", "stopped")
+    assert spark.table("gold.stopped").count() == 6
+
+
+def test_replaced_versions_stay_for_readers_and_then_go(spark, warehouse_root):
+    wh = Warehouse(spark, warehouse_root)
+    wh.replace("gold", "kept", by_state(spark, 5, 1), partition_by=["state"])
+    slow_reader = spark.table("gold.kept")
+    for rows in (6, 7, 8):
+        wh.replace("gold", "kept", by_state(spark, rows, 1), partition_by=["state"])
+        assert wh.drop_replaced("gold", "kept", keep_seconds=3600) == 0
+    assert slow_reader.count() == 5
+    assert wh.drop_replaced("gold", "kept", keep_seconds=0) == 3
+    assert wh.stored_versions("gold", "kept") == 1 and spark.table("gold.kept").count() == 8
+
+
+def test_versions_of_stopped_runs_are_listed_and_left_alone(spark, warehouse_root):
+    wh = Warehouse(spark, warehouse_root)
+    os.makedirs(f"{warehouse_root}/gold/t/version-00000000000000000001-dead")  # a write that never committed
+    wh.replace("gold", "t", spark.range(3))
+    assert wh.drop_replaced("gold", "t", keep_seconds=0) == 0
+    assert [os.path.basename(path) for path in wh.left_behind("gold", "t")] == ["version-00000000000000000001-dead"]
+
+
+def test_repeated_refreshes_keep_one_version_of_each_table(spark, warehouse_root, data_dir):
+    warehouse = Warehouse(spark, warehouse_root)
+    rows = refresh_repeatedly(spark, f"{data_dir}/sf0.001", warehouse, times=2, keep_seconds=0).collect()
+    assert len(rows) == 19 and {row["stored_versions"] for row in rows} == {1}
+    assert all(row["row_count"] == warehouse.read(row["layer"], row["table_name"]).count() for row in rows)
