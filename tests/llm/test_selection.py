@@ -56,7 +56,7 @@ def test_leaks_are_found_and_clean_documents_left(spark, make_docs):
     items = [prose(500 + i, 40) for i in range(12)]
     leaks = [prose(i, 60) + " " + edited(t, 6, i).upper() + " " + prose(i + 50, 30) for i, t in enumerate(items)]
     docs = make_docs([*leaks, None, "", prose(1, 400), items[3]])
-    benchmark = spark.createDataFrame([*enumerate(items), (12, None), (13, "short"), (14, items[0])], "item_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (12, None), (13, "short!"), (14, items[0])], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.edits for r in decontaminate.find_benchmark_items(docs, benchmark).collect()}
     expected = {(i, i) for i in range(12)} | {(15, 3)}
     assert set(found) <= expected and len(found) >= 12 and found[15, 3] == 0
@@ -75,6 +75,31 @@ def test_heavily_edited_short_items_are_found(spark, make_docs):
         assert len(near) == 150 and len({r.doc_id for r in found.collect() if r.doc_id == r.item_id}) >= 0.95 * len(near)
 
 
+def test_counting_runs_rules_out_no_true_match():
+    rng = random.Random(9)
+    for i in range(300):
+        text = "".join(rng.choices("abcde ", k=rng.randint(20, 120)))
+        item = decontaminate.Item(i, text, 0.1)
+        around = prose(i, 5) + edited(text, item.allowed, i) + prose(i + 1, 5)
+        if decontaminate.edit_distance_in(text, around)[0] <= item.allowed:
+            assert item.may_be_in(decontaminate._runs(decontaminate._codes(around)))
+
+
+def test_short_repeated_and_unnamed_items(spark, make_docs, monkeypatch):
+    monkeypatch.setattr(decontaminate, "ITEMS_PER_BLOCK", 2)
+    long, other = prose(900, 30), prose(901, 30)
+    items = [(1, "What is a quark?"), (2, "42"), (2, long), (None, other), (3, "?!"), (4, None), (5, "")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    texts = ["so: what is a  quark?", "So: WHAT is\ta quark?", "in 1421 or 142", "(42)", "x " + long + " y", other, "?!", None, "", "clean words"]
+    docs = make_docs(texts, [None, *range(1, 10)]).withColumnRenamed("word", "_hit")
+    found = {(r.doc_id, r.item_id, r.edits) for r in decontaminate.find_benchmark_items(docs, benchmark).collect()}
+    assert found == {(1, 1, 0), (3, 2, 0), (4, 2, 0), (5, None, 0)}
+    kept = decontaminate.drop_contaminated(docs, benchmark)
+    assert kept.columns == docs.columns and {r.text for r in kept.collect()} == {texts[i] for i in (0, 2, 6, 7, 8, 9)}
+    unnamed = make_docs([long, "clean"], [None, None])
+    assert [r.text for r in decontaminate.drop_contaminated(unnamed, benchmark).collect()] == ["clean"]
+
+
 def labelled(spark, count):
     """Made-up labels: insults make a text toxic, and one group is named in toxic texts mostly."""
     rows = []
