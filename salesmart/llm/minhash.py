@@ -101,36 +101,53 @@ def compare_with_next(text: str | Column, next_text: str | Column) -> Column:
 
 def with_next_text(docs: DataFrame, buckets: int) -> DataFrame:
     """``doc_id`` and ``text`` of every row with ``next_text``, that of the row after it by falling
-    ``doc_id``; the last row is followed by the first.
+    ``doc_id``; the last row is followed by the first. Rows with equal ids follow each other by
+    falling text, and rows without an id come last. Null texts count as empty ones.
 
     Rows are sorted within ranges of ids. Each range also gets the first row of the next one, so
     its last row has a successor without any task seeing more than its range.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("range", range_bucket(docs, "doc_id", buckets))
-    heads = {r["range"]: r["head"] for r in rows.groupBy("range").agg(F.max("doc_id").alias("head")).collect()}
-    ranges = sorted(heads, reverse=True)
-    borrower = {heads[r]: ranges[i - 1] for i, r in enumerate(ranges)}
-    target = F.element_at(F.create_map(*[F.lit(x) for pair in borrower.items() for x in pair]), F.col("doc_id")) if borrower else F.lit(0)
-    borrowed = rows.where(F.col("doc_id").isin(list(borrower))).dropDuplicates(["doc_id"]).withColumn("range", target)
-    order = Window.partitionBy("range").orderBy("borrowed", F.desc("doc_id"), F.desc("text"))
-    both = rows.withColumn("borrowed", F.lit(0)).unionByName(borrowed.withColumn("borrowed", F.lit(1)))
+    ranges = sorted(row["range"] for row in docs.select(range_bucket(docs, "doc_id", buckets).alias("range")).distinct().collect())
+    borrower = docs.sparkSession.createDataFrame(list(zip(ranges, [*ranges[1:], *ranges[:1]], strict=True)), "range int, borrower int")
+    place = F.struct(F.col("doc_id").isNotNull(), "doc_id", "text")
+    heads = rows.groupBy("range").agg(F.max(place).alias("head")).join(F.broadcast(borrower), "range")  # a row for each range
+    borrowed = heads.select("head.doc_id", "head.text", F.col("borrower").alias("range"), F.lit(1).alias("borrowed"))
+    order = Window.partitionBy("range").orderBy("borrowed", F.desc_nulls_last("doc_id"), F.desc("text"))
+    both = rows.withColumn("borrowed", F.lit(0)).unionByName(borrowed)
     return both.withColumn("next_text", F.lead("text").over(order)).where("borrowed = 0").select("doc_id", "text", "next_text")
 
 
-def shingle_sets(text: str | Column) -> Column:
-    """A struct for each text: its distinct ``shingles``, a 128-bit ``digest`` of them, and a key for
-    each of the :data:`BANDS` bands of its signature."""
+def _digest(found: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(found.tobytes())
+
+
+def banded(text: str | Column) -> Column:
+    """A struct for each text: a 128-bit ``digest`` of its distinct shingles, and a key for each of
+    the :data:`BANDS` bands of its signature."""
 
-    @F.pandas_udf("digest binary, shingles array<long>, bands array<long>")
+    @F.pandas_udf("digest binary, bands array<long>")
     def of(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in parts:
             rows = []
             for text in texts:
                 found = np.unique(shingles(text))
-                banded = signature(found)[: BANDS * BAND_PLACES].reshape(BANDS, BAND_PLACES)
-                keys = (banded * _FACTORS[:BAND_PLACES]).sum(axis=1, dtype=np.uint64)
-                rows.append((xxhash.xxh3_128_digest(found.tobytes()), found.view("i8"), keys.view("i8")))
-            yield pd.DataFrame(rows, columns=["digest", "shingles", "bands"])
+                places = signature(found)[: BANDS * BAND_PLACES].reshape(BANDS, BAND_PLACES)
+                keys = (places * _FACTORS[:BAND_PLACES]).sum(axis=1, dtype=np.uint64)
+                rows.append((_digest(found), keys.view("i8")))
+            yield pd.DataFrame(rows, columns=["digest", "bands"])
+
+    return of(text)
+
+
+def shingle_sets(text: str | Column) -> Column:
+    """A struct for each text: its distinct ``shingles`` and their ``digest``."""
+
+    @F.pandas_udf("digest binary, shingles array<long>")
+    def of(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in parts:
+            sets = [np.unique(shingles(text)) for text in texts]
+            yield pd.DataFrame({"digest": [_digest(s) for s in sets], "shingles": [s.view("i8") for s in sets]})
 
     return of(text)
 
@@ -156,12 +173,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     repeated rows. A null ``doc_id`` keeps its row; it names a component only if nothing else does.
     """
     scratch = Scratch(docs.sparkSession, "minhash")
-    marked = scratch.save(docs.select("doc_id", shingle_sets("text").alias("set")).select("doc_id", "set.*"), "sets")
-    sets = scratch.save(marked.dropDuplicates(["digest"]).drop("doc_id"), "distinct")
+    text_key = F.struct(F.xxhash64("text"), F.length("text"))
+    marked = scratch.save(docs.select("doc_id", text_key.alias("text_key"), banded("text").alias("found")).select("doc_id", "text_key", "found.*"), "marked")
+    unlike = scratch.save(marked.drop("doc_id").dropDuplicates(["digest"]), "distinct")
     group = ["band", "key"]
-    members = sets.select("digest", F.posexplode("bands").alias(*group))
+    members = unlike.select("digest", F.posexplode("bands").alias(*group))
     shared = members.groupBy(*group).agg(F.count("*").alias("size")).where("size > 1")
     members = scratch.save(members.join(shared, group), "members")
+    # Shingles take more room than texts, so only those of texts with a candidate are written.
+    sought = unlike.join(members, "digest", "left_semi").select("text_key")
+    texts = docs.select("text", text_key.alias("text_key")).join(sought, "text_key", "left_semi").dropDuplicates(["text_key"])
+    sets = scratch.save(texts.select(shingle_sets("text").alias("found")).select("found.*").dropDuplicates(["digest"]), "sets")
     links = members.select(F.col("digest").alias("a"), F.col("digest").alias("b")).limit(0)
     roots, compared, step = links.toDF("node", "root"), 0, 0
     while True:

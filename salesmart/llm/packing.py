@@ -90,8 +90,8 @@ def pack(pieces: DataFrame, capacity: int, scratch: Scratch, nearly_full: float
     """Assign ``sequence_id`` and ``offset`` to every row of ``pieces`` (column ``length``, at
     most ``capacity``). The other columns are kept.
 
-    Rounds end when one task has packed all that was left, or when a round no longer joins a
-    twentieth of its items; further rounds would only move sequences that don't fit together.
+    Rounds end when one task has packed all that was left. Once a round no longer joins a twentieth
+    of its items, only sequences at most half full travel on: any two of those fit together.
     """
     numbered = scratch.save(pieces.withColumn("item", F.monotonically_increasing_id()), "pieces")
     single = numbered.select(
@@ -107,10 +107,13 @@ def pack(pieces: DataFrame, capacity: int, scratch: Scratch, nearly_full: float
             open_bins.repartition(width, F.xxhash64("items")).mapInPandas(_pack_partition(capacity), _BINS), f"bins-{level}"
         )
         full = F.col("total") >= int(capacity * nearly_full)
-        left = packed.where(~full).count()
-        if width == 1 or left > 0.95 * count:
+        if width == 1:
             done = done.unionByName(packed)
             break
+        left = packed.where(~full).count()
+        if left > 0.95 * count:
+            full = F.col("total") > capacity // 2
+            left = packed.where(~full).count()
         done, open_bins, count = done.unionByName(packed.where(full)), packed.where(~full), left
     sequences = scratch.save(done.select(F.monotonically_increasing_id().alias("sequence_id"), "items", "offsets"), "sequences")
     placed = sequences.select("sequence_id", F.explode(F.arrays_zip("items", "offsets")).alias("at")).select(

@@ -21,10 +21,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.storage import Scratch
+from salesmart.llm.storage import Scratch, unused
 
 KINDS = ("email", "ip", "card", "phone")
 
+WORDS_IN_PLAN = 50_000
+"""Disclosing words that are looked up while texts are read, at most; more are joined to them."""
+_HOT_SHARE = 1_000
+
 # A match begins at the start of a run of its characters or where the last match ended, and
 # runs are taken whole. That finds what the plain pattern finds, in time linear in the text.
 _EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -122,7 +126,13 @@ def disclosing_words(docs: DataFrame, scratch: Scratch, generalise_from: float,
     # No pair has more documents than its group, so rare groups go before they meet the words.
     named = mentions.select("key", "documents", F.explode("groups").alias("group"))
     groups = named.groupBy("group").agg(F.sum("documents").alias("group_documents"), F.count("*").alias("different"))
-    frequent = named.join(groups.where(F.col("different") >= least_documents), "group")
+    groups = scratch.save(groups.where(F.col("different") >= least_documents), "groups")
+    # A group can be in every document. Those that hold a thousandth of all mentions are at most a
+    # thousand, so they are sent to the mentions; the others are rare enough to be joined.
+    hot = F.col("different") * _HOT_SHARE >= (groups.agg(F.sum("different")).first()[0] or 0)
+    marked = named.join(F.broadcast(groups.where(hot).select("group", "group_documents")), "group", "left")
+    rare = marked.where("group_documents IS NULL").drop("group_documents").join(groups.where(~hot).select("group", "group_documents"), "group")
+    frequent = marked.where("group_documents IS NOT NULL").unionByName(rare)
     by_key = frequent.groupBy("key").agg(F.collect_list(F.struct("group", "group_documents")).alias("found"))
     met = mentions.select("key", "documents", "words").join(by_key, "key").select("documents", "words", F.explode("found").alias("found"))
     pairs = (
@@ -148,39 +158,59 @@ def disclosing_words(docs: DataFrame, scratch: Scratch, generalise_from: float,
     )
 
 
-def with_personal_spans(docs: DataFrame, generalise_from: float = 0.8, remove_from: float = 0.95, least_documents: int = 3) -> DataFrame:
-    """The documents, all columns kept, with ``pii_spans``: the entities and disclosing words of
+def with_personal_spans(
+    docs: DataFrame, generalise_from: float = 0.8, remove_from: float = 0.95, least_documents: int = 3, column: str = "pii_spans"
+) -> DataFrame:
+    """The documents, all columns kept, with ``column``: the entities and disclosing words of
     each whole text by start, as structs of ``start``, ``rank``, ``stop`` (code points, end
     exclusive) and ``kind``. Words have the kind ``email-word`` and so on if they are to be
     generalised, ``word`` if they are to be removed.
 
     Null texts have no spans. Repeated rows are treated alike.
     """
-    scratch = Scratch(docs.sparkSession, "pii")
+    scratch, text = Scratch(docs.sparkSession, "pii"), F.col("text")
     kind = F.when(F.col("disclosure") >= remove_from, F.lit("word")).otherwise(F.concat("kind", F.lit("-word")))
     found = disclosing_words(docs, scratch, generalise_from, least_documents).select("word", kind.alias("kind"))
     disclosing = scratch.save(found, "disclosing")
-    if disclosing.isEmpty():
-        return docs.withColumn("pii_spans", entity_spans(F.col("text")))
+    by_kind: dict[str, list[str]] = {}
+    for row in disclosing.limit(WORDS_IN_PLAN + 1).collect():
+        by_kind.setdefault(row["kind"], []).append(row["word"])
+    if not by_kind:
+        return docs.withColumn(column, entity_spans(text))
+    if sum(map(len, by_kind.values())) <= WORDS_IN_PLAN:
+
+        def kind_of(word: Column) -> Column:
+            return F.coalesce(*[F.when(word.isin(words), F.lit(name)) for name, words in sorted(by_kind.items())])
+
+        some = F.exists(_words(text), lambda word: kind_of(word).isNotNull())
+        return docs.withColumn(column, _all_spans(text, F.when(some, _word_spans(text, kind_of))))
     # Equal texts hold equal words, so what was found is kept by text.
-    key = F.struct(F.xxhash64("text"), F.length("text"))
+    key, words = unused("key", docs), unused("words", docs)
     by_text = scratch.save(
-        docs.select(key.alias("_key"), F.explode(_words(F.col("text"))).alias("word")).join(disclosing, "word").distinct()
-        .groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("word", "kind"))).alias("_words")),
+        docs.select(_text_key(text).alias(key), F.explode(_words(text)).alias("word")).join(disclosing, "word").distinct()
+        .groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("word", "kind"))).alias(words)),
         "by-text",
     )
-    marked = _word_spans(F.col("text"), F.col("_words"))
-    spans = F.sort_array(F.concat(entity_spans(F.col("text")), F.coalesce(marked, F.array().cast(_SPANS))))
-    return docs.withColumn("_key", key).join(by_text, "_key", "left").withColumn("pii_spans", spans).drop("_key", "_words")
+    marked = docs.withColumn(key, _text_key(text)).join(by_text, key, "left")
+    spans = F.when(F.col(words).isNotNull(), _word_spans(text, lambda word: F.col(words)[word]))
+    return marked.withColumn(column, _all_spans(text, spans)).drop(key, words)
+
+
+def _text_key(text: Column) -> Column:
+    return F.struct(F.xxhash64(text), F.length(text))
+
+
+def _all_spans(text: Column, of_words: Column) -> Column:
+    return F.sort_array(F.concat(entity_spans(text), F.coalesce(of_words, F.array().cast(_SPANS))))
 
 
-def _word_spans(text: Column, words: Column) -> Column:
-    """Spans of the words that are keys of the map ``words``, with the kinds it gives."""
-    spans = _spans(text, _WORD, len(KINDS), "", lambda match: F.map_contains_key(words, F.lower(match)))
-    return F.when(words.isNotNull(), F.transform(spans, lambda s: F.struct(
+def _word_spans(text: Column, kind_of: Callable[[Column], Column]) -> Column:
+    """Spans of the words for which ``kind_of`` knows a kind."""
+    spans = _spans(text, _WORD, len(KINDS), "", lambda match: kind_of(F.lower(match)).isNotNull())
+    return F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), s["rank"].alias("rank"), s["stop"].alias("stop"),
-        words[F.lower(F.substring(text, s["start"] + 1, s["stop"] - s["start"]))].alias("kind"),
-    )))
+        kind_of(F.lower(F.substring(text, s["start"] + 1, s["stop"] - s["start"]))).alias("kind"),
+    ))
 
 
 def _rewritten(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
@@ -208,8 +238,9 @@ def sanitised(text: Column, spans: Column) -> Column:
 def sanitise(docs: DataFrame, **thresholds) -> DataFrame:
     """The documents with personal data and disclosing words replaced in ``text``. Texts without
     any stay as they are; ``n_chars``, if there, follows the new text."""
-    found = with_personal_spans(docs, **thresholds)
-    cleaned = found.withColumn("text", sanitised(F.col("text"), F.col("pii_spans"))).drop("pii_spans")
+    spans = unused("spans", docs)
+    found = with_personal_spans(docs, **thresholds, column=spans)
+    cleaned = found.withColumn("text", sanitised(F.col("text"), F.col(spans))).drop(spans)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*docs.columns)

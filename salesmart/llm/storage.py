@@ -38,15 +38,29 @@ class Scratch:
                 path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def unused(name: str, df: DataFrame) -> str:
+    """A name like ``name`` that no column of ``df`` has, whatever its letter case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def range_bucket(df: DataFrame, key: str, buckets: int) -> Column:
-    """The number of the key range that a row falls in, 0 to ``buckets`` - 1, ascending.
+    """The number of the range that a whole-number key falls in, 0 to ``buckets`` - 1, ascending.
 
     The splitters are approximate quantiles of ``key``: a list of ``buckets`` - 1 values,
-    the only thing that reaches the driver. Nulls go to bucket 0.
+    the only thing that reaches the driver. A row is compared with about log2(``buckets``) of
+    them. Nulls go to bucket 0.
     """
     share = [i / buckets for i in range(1, buckets)]
     found = df.agg(F.percentile_approx(key, share, 10_000)).first()[0] if share else None
-    column = F.lit(0)
-    for splitter in sorted(set(found or [])):
-        column = column + F.when(F.col(key) > splitter, 1).otherwise(0)
-    return column
+    splitters = sorted(set(found or []))
+
+    def search(low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        return f"IF(`{key}` > {splitters[middle]}L, {search(middle + 1, high)}, {search(low, middle)})"
+
+    return F.expr(search(0, len(splitters)))

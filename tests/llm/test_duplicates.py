@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
@@ -11,7 +12,7 @@ import xxhash
 
 from salesmart.llm import jobs, minhash, repeated_text, simhash
 from salesmart.llm.components import connected_components
-from salesmart.llm.storage import Scratch
+from salesmart.llm.storage import Scratch, range_bucket
 from tests.llm.conftest import prose
 
 
@@ -121,6 +122,32 @@ def test_next_text_crosses_ranges(make_docs, texts):
         assert rows[i].next_text == (texts[i - 1] or "")
 
 
+def test_next_text_with_equal_and_missing_ids(make_docs):
+    rows = minhash.with_next_text(make_docs(["a", "b", "c", "d", None], [7, 7, None, None, 3]), 3).collect()
+    assert sorted((r.doc_id or 0, r.text, r.next_text) for r in rows) == [(0, "c", "b"), (0, "d", "c"), (3, "", "d"), (7, "a", ""), (7, "b", "a")]
+    unnamed = minhash.with_next_text(make_docs(["a", "b"], [None, None]), 3).collect()
+    assert sorted((r.text, r.next_text) for r in unnamed) == [("a", "b"), ("b", "a")]
+
+
+def test_many_ranges_are_told_apart(spark):
+    table = spark.range(20_000)
+    found = table.withColumn("range", range_bucket(table, "id", 3_000)).groupBy("range").agg({"id": "min"}).collect()
+    assert len(found) > 2_500 and [r.range for r in sorted(found, key=lambda r: r[1])] == sorted(r.range for r in found)
+
+
+def test_fingerprint_query_equals_a_plain_calculation(spark, make_docs, texts, tmp_path):
+    make_docs(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in jobs.document_fingerprints(spark, str(tmp_path)).collect()}
+    assert len(rows) == len(texts)
+    for i, text in enumerate(texts):
+        text, following = text or "", texts[i - 1] or ""
+        changed = text[: len(text) - len(text) // 3] + following[: len(text) // 3]
+        prints = [minhash.fingerprint_of(minhash.signature(minhash.shingles(t))) for t in (text, changed, following)]
+        near = [sum(prints[0][k : k + 2] == p[k : k + 2] for k in range(0, len(p), 2)) / minhash.HASHES for p in prints[1:]]
+        assert (rows[i].n_chars, rows[i].edited_sha256) == (len(text), hashlib.sha256(changed.encode()).hexdigest())
+        assert (rows[i].fingerprint, rows[i].edited_fingerprint, [rows[i].near_edited, rows[i].near_next]) == (prints[0].hex(), prints[1].hex(), near)
+
+
 def test_empty_tables(make_docs):
     empty = make_docs([])
     assert repeated_text.remove_repeated(empty).count() == simhash.near_duplicates(empty).count() == minhash.near_duplicates(empty).count() == minhash.with_next_text(empty, 4).count() == 0

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import functions as F
 
-from salesmart.llm import pii
+from salesmart.llm import jobs, pii
 from tests.llm.conftest import prose
 
 # All addresses, numbers and names here are made up for the test.
@@ -84,6 +85,24 @@ def test_rare_entities_count_by_domain_and_kind(make_docs):
     assert marked(make_docs([*mails, *hosts, *(prose(i, 30) + " ask by for" for i in range(80))])) == {"Acme", "Gateway"}
 
 
+def test_many_words_are_joined_instead_of_looked_up(make_docs, monkeypatch):
+    # The letters are made up for the test.
+    letters = [f"Marlowe\n{prose(i, 60)} box@firm.example" for i in range(4)]
+    docs = make_docs([*letters, *(prose(100 + i, 60) for i in range(80)), None]).withColumnRenamed("word", "key").withColumnRenamed("lang", "spans")
+    looked_up = sorted(pii.sanitise(docs).collect(), key=str)
+    monkeypatch.setattr(pii, "WORDS_IN_PLAN", 0)
+    assert sorted(pii.sanitise(docs).collect(), key=str) == looked_up and sum("Marlowe" in (r.text or "") for r in looked_up) == 0
+
+
+def test_query_writes_counts_and_places(spark, make_docs, tmp_path):
+    make_docs(TEXTS).write.parquet(str(tmp_path / "documents.parquet"))
+    for row in jobs.personal_data(spark, str(tmp_path)).collect():
+        expected = brute(TEXTS[row.doc_id])
+        written = ",".join(f"{kind}:{start}:{stop}" for start, _, stop, kind in expected)
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(s[3] == k for s in expected) for k in pii.KINDS]
+        assert row.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
+
+
 def test_empty_table_keeps_its_columns(make_docs):
     docs = make_docs([])
     assert pii.sanitise(docs).columns == docs.columns and pii.sanitise(docs).count() == 0
