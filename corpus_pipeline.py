@@ -2,7 +2,7 @@
 
 Toxic documents go, one document of each group of near-duplicates stays, documents with
 benchmark items go, personal data is replaced, and what is left is packed into sequences. Every
-stage's result is written before the next one starts, so a run can be followed and resumed.
+stage's result is written before the next one starts, so a lost executor costs no earlier stage.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import decontaminate, jobs, packing, pii, simhash, toxicity
-from salesmart.llm.storage import Scratch
+from salesmart.llm.storage import Scratch, unused
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -24,8 +24,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """The document with the smallest id of each group of near-duplicates. Of repeated rows one
     stays. Documents without an id stand for no group; those with equal texts become one."""
     found = simhash.near_duplicates(docs, shingle_words=4, radius=4)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    kept_id = unused("kept_id", docs)
+    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(kept_id)).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col(kept_id)), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
