@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.plans.bronze import land_exports
 from salesmart.plans.pipeline import refresh_repeatedly
-from salesmart.sources.csv import read_csv_export
+from salesmart.sources.csv import read_csv_export, read_large_csv_export
 from salesmart.sources.exports import ExportError
 from salesmart.sources.warehouse import Warehouse
 
@@ -194,3 +194,45 @@ def test_repeated_refreshes_keep_one_version_of_each_table(spark, warehouse_root
     rows = refresh_repeatedly(spark, f"{data_dir}/sf0.001", warehouse, times=2, keep_seconds=0).collect()
     assert len(rows) == 19 and {row["stored_versions"] for row in rows} == {1}
     assert all(row["row_count"] == warehouse.read(row["layer"], row["table_name"]).count() for row in rows)
+
+
+@pytest.fixture()
+def small_splits(spark):
+    """Lets a test set how many bytes of a file a task reads."""
+    keys = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    before = [spark.conf.get(key) for key in keys]
+
+    def divide(size):
+        for key in keys:
+            spark.conf.set(key, str(size if key == keys[0] else 0))
+
+    yield divide
+    for key, value in zip(keys, before, strict=True):
+        spark.conf.set(key, value)
+
+
+# Invented records: line breaks, quotes and commas in fields, short, empty and long ones.
+FIELDS = ['plain', '"a,b"', '"say ""hi"""', '"two\r\nlines"', '"\n\n"', '"""\n"""', '', '"é\r\n,""x"",\r\n"', 'z' * 90, '"' + 'y\n' * 40 + '"']
+
+
+@pytest.mark.parametrize("header", ["line_no,a,b", "a,b,c"])
+@pytest.mark.parametrize("end", ["\r\n", "\n"])
+def test_divided_csv_files_give_the_same_rows(spark, tmp_path, small_splits, header, end):
+    records = [f"{i},{FIELDS[i % 10]},{FIELDS[i * 7 % 9]}" for i in range(119)] + ["119"]
+    write_bytes(str(tmp_path / "t" / "part.csv"), end.join([header, *records, ""]).encode())
+    whole = sorted(map(tuple, read_csv_export(spark, str(tmp_path / "t"), crlf=end == "\r\n").collect()))
+    assert len(whole) == 120
+    for size in (37, 200, 1_000, 10_000_000):
+        small_splits(size)
+        assert sorted(map(tuple, read_large_csv_export(spark, str(tmp_path / "t"), crlf=end == "\r\n").collect())) == whole
+
+
+def test_divided_csv_files_are_numbered_by_name_and_fail_on_surplus_fields(spark, tmp_path, small_splits):
+    small_splits(50)
+    for part in "ba":
+        write_bytes(str(tmp_path / "t" / f"{part}.csv"), "\r\n".join(["txt,x", *(f'"{part}\n{i:03}",1' for i in range(50)), ""]).encode())
+    texts = [r.txt for r in read_large_csv_export(spark, str(tmp_path / "t")).orderBy("line_no").collect()]
+    assert len(texts) == 100 and texts == sorted(texts)
+    write_bytes(str(tmp_path / "wide" / "part.csv"), b"line_no,txt\r\n1,a\r\n2,b,extra\r\n")
+    with pytest.raises(Exception, match="MALFORMED_CSV_RECORD"):
+        read_large_csv_export(spark, str(tmp_path / "wide")).collect()
