@@ -141,7 +141,7 @@ def customer_cohorts(orders: DataFrame, persons: DataFrame) -> DataFrame:
     return counts.withColumn("retained_share", F.col("active_persons") / whole)
 
 
-def _places(geolocation: DataFrame) -> DataFrame:
+def places(geolocation: DataFrame) -> DataFrame:
     """``zip``, ``lat`` and ``lng`` (degrees) of every prefix with a usable point."""
 
     def degrees(name: str) -> Column:
@@ -152,7 +152,7 @@ def _places(geolocation: DataFrame) -> DataFrame:
     ).where("zip IS NOT NULL AND abs(lat) <= 90 AND abs(lng) <= 180")
 
 
-def _distance_km(from_lat: str, from_lng: str, to_lat: str, to_lng: str) -> Column:
+def distance_km(from_lat: str, from_lng: str, to_lat: str, to_lng: str) -> Column:
     """Great-circle distance by the haversine formula."""
     a, b = F.radians(from_lat), F.radians(to_lat)
     chord = F.pow(F.sin((b - a) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin((F.radians(to_lng) - F.radians(from_lng)) / 2), 2)
@@ -167,10 +167,10 @@ def freight_by_route(
     An account's place is that of its first bronze row. Unknown sellers and customers have the
     state NULL; items without both places count, but have no distance.
     """
-    places = _places(geolocation)
+    located_zips = places(geolocation)
 
     def located(table: DataFrame, key: str, side: str) -> DataFrame:
-        ends = places.select(F.col("zip").alias("_zip"), F.col("lat").alias(f"{side}_lat"), F.col("lng").alias(f"{side}_lng"))
+        ends = located_zips.select(F.col("zip").alias("_zip"), F.col("lat").alias(f"{side}_lat"), F.col("lng").alias(f"{side}_lng"))
         return table.join(ends, "_zip", "left").select(key, f"{side}_state", f"{side}_lat", f"{side}_lng")
 
     accounts = first_per_key(bronze_customers.where("customer_id IS NOT NULL"), ["customer_id"])
@@ -182,7 +182,7 @@ def freight_by_route(
         .join(orders.select("order_id", "customer_id"), "order_id")
         .join(located(known_sellers, "seller_id", "seller"), "seller_id", "left")
         .join(located(customers, "customer_id", "customer"), "customer_id", "left")
-        .withColumn("_km", _distance_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"))
+        .withColumn("_km", distance_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"))
     )
     return sent.groupBy("seller_state", "customer_state").agg(
         F.count("*").alias("item_count"),

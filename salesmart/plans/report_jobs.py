@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import reports
+from salesmart.operators import market, reports
 from salesmart.operators.mart import first_account_persons
 from salesmart.plans.jobs import build_customer_mart, silver_tables
 from salesmart.sources.exports import read_bronze
@@ -55,3 +55,36 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def later_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.later_corrections({name: read_bronze(spark, source_dir, name) for name in reports.CORRECTED_TABLES})
+
+
+def price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_tables(spark, source_dir)
+    return market.price_history(s["shop_order_items"], s["shop_orders"])
+
+
+def product_abc(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.product_abc(silver_tables(spark, source_dir)["shop_order_items"])
+
+
+def installment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.installment_mix(silver_tables(spark, source_dir)["shop_payments"])
+
+
+def seller_delivery_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_tables(spark, source_dir)
+    return market.seller_delivery_times(s["shop_order_items"], s["shop_orders"])
+
+
+def delivery_promise(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.delivery_promise(silver_tables(spark, source_dir)["shop_orders"], read_bronze(spark, source_dir, "shop_customers"))
+
+
+def nearest_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the customer mart, then look for a seller near everyone in it."""
+    s, mart = silver_tables(spark, source_dir), build_customer_mart(spark, source_dir)
+    return market.nearest_seller(mart, s["shop_customers"], s["shop_order_items"], s["shop_products"], s["shop_sellers"], s["shop_geolocation"])
+
+
+def spend_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the customer mart, then add it up by city: its cities are read twice."""
+    return market.spend_by_city(build_customer_mart(spark, source_dir), read_bronze(spark, source_dir, "shop_geolocation"))

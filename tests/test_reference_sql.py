@@ -6,11 +6,16 @@ from collections import Counter
 
 import pytest
 
-from salesmart.operators import audit, lines, mart, quality, reports, specs, topk
+from salesmart.operators import audit, lines, market, mart, quality, reports, specs, topk
 from salesmart.plans import jobs, report_jobs
 
 from .conftest import duckdb_over
 
+def nearest_distances(spark, folder):
+    """Of sellers at equal distances any may be named, so only the distances are compared."""
+    return report_jobs.nearest_seller(spark, folder).select("customer_unique_id", "distance_km")
+
+
 CASES = {
     "bronze_landing": (jobs.land_bronze, jobs.BRONZE_LANDING_SQL),
     "bronze_orders": (jobs.land_bronze_orders, jobs.BRONZE_ORDERS_SQL),
@@ -79,6 +84,13 @@ CASES = {
     "review_score_by_delay": (report_jobs.review_score_by_delay, reports.REVIEW_SCORE_BY_DELAY_SQL),
     "products_bought_together": (report_jobs.products_bought_together, reports.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "later_corrections": (report_jobs.later_corrections, reports.LATER_CORRECTIONS_SQL),
+    "price_history": (report_jobs.price_history, market.PRICE_HISTORY_SQL),
+    "product_abc": (report_jobs.product_abc, market.PRODUCT_ABC_SQL),
+    "installment_mix": (report_jobs.installment_mix, market.INSTALLMENT_MIX_SQL),
+    "seller_delivery_times": (report_jobs.seller_delivery_times, market.SELLER_DELIVERY_TIMES_SQL),
+    "delivery_promise": (report_jobs.delivery_promise, market.DELIVERY_PROMISE_SQL),
+    "spend_by_city": (report_jobs.spend_by_city, market.SPEND_BY_CITY_SQL),
+    "nearest_seller": (nearest_distances, market.NEAREST_SELLER_DISTANCE_SQL),
 }
 
 # The odd tables carry NULLs, repeated rows and repeated keys; these jobs exercise them most.
@@ -89,6 +101,7 @@ ODD_CASES = [
     "silver_order_items", "silver_geolocation", "repeated_key_rows", "bronze_layer_report",
     "payment_totals", "seller_sales", "category_sales_by_month", "customer_rfm", "customer_cohorts",
     "freight_by_route", "review_score_by_delay", "products_bought_together", "later_corrections",
+    "price_history", "product_abc", "installment_mix", "seller_delivery_times", "delivery_promise", "spend_by_city", "nearest_seller",
 ]
 
 
