@@ -248,12 +248,11 @@ class Warehouse:
         stamp = path.rstrip("/").rsplit(VERSION_PREFIX, 1)[-1].replace("-", "_")
         return f"`{layer}_versions`.`{name}_{stamp}`"
 
-    def _described(self, table: str, field: str) -> str | None:
-        """A field of a catalog entry's description, or None without the entry."""
+    def _described(self, table: str) -> dict[str, str]:
+        """A catalog entry's description by field; empty without the entry."""
         if not self.spark.catalog.tableExists(table.replace("`", "")):
-            return None
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-        return next((row[1] for row in rows if row[0] == field), "")
+            return {}
+        return {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
 
     def _register_version(self, layer: str, name: str, path: str) -> str:
         """The catalog table of one version, created if need be. Versions never change."""
@@ -284,11 +283,11 @@ class Warehouse:
         version, view = self._register_version(layer, name, path), f"`{layer}`.`{name}`"
         names = StructType.fromJson(json.loads(self._read_text(f"{path}.schema.json"))).names if self._exists(f"{path}.schema.json") else ["*"]
         query = f"SELECT {', '.join(n if n == '*' else f'`{n}`' for n in names)} FROM {version}"
-        kind = self._described(view, "Type")
-        if kind == "VIEW":
-            if self._described(view, "View Text") != query:
+        known = self._described(view)
+        if known.get("Type") == "VIEW":
+            if known["View Text"] != query:
                 self.spark.sql(f"ALTER VIEW {view} AS {query}")
             return
-        if kind is not None:  # a plain table of that name, which a view can't replace in place
+        if known:  # a plain table of that name, which a view can't replace in place
             self.spark.sql(f"DROP TABLE {view}")
         self.spark.sql(f"CREATE VIEW {view} AS {query}")
