@@ -107,11 +107,15 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = minhash.with_next_text(docs, ranges)
-    found = rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), minhash.compare_with_next("text", "next_text").alias("found"))
-    groups = minhash.near_duplicates(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.min("component_id").alias("component_id"))
+    compared = rows.select(
+        "doc_id", minhash.text_key("text").alias("text_key"), F.length("text").cast("long").alias("n_chars"),
+        minhash.compare_with_next("text", "next_text").alias("found"),
+    )
+    found = Scratch(spark, "fingerprints").save(compared.select("doc_id", "text_key", "n_chars", "found.*"), "compared")
+    groups = minhash.near_duplicates(docs, marked=found).groupBy(F.col("doc_id").alias("_id")).agg(F.min("component_id").alias("component_id"))
     return found.join(groups, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
-        "doc_id", "n_chars", "found.edited_sha256", F.lower(F.hex("found.fingerprint")).alias("fingerprint"),
-        F.lower(F.hex("found.edited_fingerprint")).alias("edited_fingerprint"), "found.near_edited", "found.near_next", "component_id",
+        "doc_id", "n_chars", "edited_sha256", F.lower(F.hex("fingerprint")).alias("fingerprint"),
+        F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next", "component_id",
     )
 
 

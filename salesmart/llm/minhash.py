@@ -24,10 +24,15 @@ SHINGLE_WORDS = 5
 HASHES = 128
 BANDS, BAND_PLACES = 21, 6
 """Two texts of similarity 0.8 share a band with a probability of 0.998."""
+MARGIN = 5
+"""Pairs are not measured if their sketches differ in more bits than expected at the similarity
+sought, by this many standard deviations: one true pair in some hundred thousand."""
+BLOCK = 1_000
+"""Larger groups are divided into blocks of about this many texts, which different tasks compare."""
 _CHUNK = 512
 _RANDOM = np.random.default_rng(20)
-_FACTORS = _RANDOM.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_TERMS = _RANDOM.integers(1, 2**63, HASHES, dtype=np.uint64)
+_FACTORS = _RANDOM.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_TERMS = _RANDOM.integers(0, 2**32, HASHES, dtype=np.uint32)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -44,18 +49,19 @@ def shingles(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
-    """The least value of every hash function."""
-    least = np.full(HASHES, np.iinfo(np.uint64).max, dtype=np.uint64)
-    for at in range(0, len(hashes), _CHUNK):
-        mixed = hashes[at : at + _CHUNK] * _FACTORS[:, None]
+    """The least value of every hash function, each a permutation of the 32-bit numbers."""
+    low = hashes.astype(np.uint32)
+    least = np.full(HASHES, np.iinfo(np.uint32).max, dtype=np.uint32)
+    for at in range(0, len(low), _CHUNK):
+        mixed = low[at : at + _CHUNK] * _FACTORS[:, None]
         mixed += _TERMS[:, None]
         np.minimum(least, mixed.min(axis=1), out=least)
     return least
 
 
 def fingerprint_of(least: np.ndarray) -> bytes:
-    """16 bits of each place: enough to tell two values apart."""
-    return (least >> np.uint64(20)).astype("<u2").tobytes()
+    """The low 16 bits of each place: enough to tell two values apart."""
+    return least.astype("<u2").tobytes()
 
 
 def fingerprint(text: str | Column) -> Column:
@@ -81,20 +87,25 @@ def edited(text: str, following: str) -> str:
 
 
 def compare_with_next(text: str | Column, next_text: str | Column) -> Column:
-    """A struct for each text: its ``fingerprint``, that of its :func:`edited` form with the next
-    text, the SHA-256 of that form, and how alike the fingerprint is to both others. Edited texts
-    exist only inside the tasks, one at a time."""
+    """A struct for each text: its :func:`marks`, the fingerprint
+    of its :func:`edited` form with the next text, the SHA-256 of that form, and how alike the
+    fingerprint is to both others. Edited texts exist only inside the tasks, one at a time. Where
+    the next row's text is the next text, as :func:`with_next_text` orders them, its fingerprint is
+    calculated once."""
 
-    @F.pandas_udf("fingerprint binary, edited_fingerprint binary, edited_sha256 string, near_edited double, near_next double")
+    @F.pandas_udf("fingerprint binary, digest binary, sketch array<long>, edited_fingerprint binary, edited_sha256 string, near_edited double, near_next double")
     def of(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        last, known = None, None
         for texts, nexts in parts:
             rows = []
             for one, following in zip(texts, nexts, strict=True):
+                own, digest, sketch = known if one == last else _marks(one)
+                last, known = following, _marks(following)
                 changed = edited(one, following)
-                own, other, after = (fingerprint_of(signature(shingles(t))) for t in (one, changed, following))
-                digest = hashlib.sha256(changed.encode()).hexdigest()
-                rows.append((own, other, digest, likeness(own, other), likeness(own, after)))
-            yield pd.DataFrame(rows, columns=["fingerprint", "edited_fingerprint", "edited_sha256", "near_edited", "near_next"])
+                other = fingerprint_of(signature(shingles(changed)))
+                sha = hashlib.sha256(changed.encode()).hexdigest()
+                rows.append((own, digest, sketch, other, sha, likeness(own, other), likeness(own, known[0])))
+            yield pd.DataFrame(rows, columns=["fingerprint", "digest", "sketch", "edited_fingerprint", "edited_sha256", "near_edited", "near_next"])
 
     return of(text, next_text)
 
@@ -122,24 +133,38 @@ def _digest(found: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(found.tobytes())
 
 
-def banded(text: str | Column) -> Column:
-    """A struct for each text: a 128-bit ``digest`` of its distinct shingles, and a key for each of
-    the :data:`BANDS` bands of its signature."""
+def _marks(text: str | None) -> tuple[bytes, bytes, np.ndarray]:
+    """A text's fingerprint, a 128-bit digest of its distinct shingles, and its sketch: the lowest bit
+    of every place, as two numbers, and the number of distinct shingles."""
+    found = np.unique(shingles(text))
+    least = signature(found)
+    return fingerprint_of(least), _digest(found), np.append(np.packbits((least & np.uint32(1)).astype(bool)).view("i8"), len(found))
 
-    @F.pandas_udf("digest binary, bands array<long>")
+
+def marks(text: str | Column) -> Column:
+    """A struct for each text: its ``fingerprint``, a ``digest`` of its distinct shingles and a ``sketch``
+    of 128 bits and their number."""
+
+    @F.pandas_udf("fingerprint binary, digest binary, sketch array<long>")
     def of(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in parts:
-            rows = []
-            for text in texts:
-                found = np.unique(shingles(text))
-                places = signature(found)[: BANDS * BAND_PLACES].reshape(BANDS, BAND_PLACES)
-                keys = (places * _FACTORS[:BAND_PLACES]).sum(axis=1, dtype=np.uint64)
-                rows.append((_digest(found), keys.view("i8")))
-            yield pd.DataFrame(rows, columns=["digest", "bands"])
+            yield pd.DataFrame([_marks(text) for text in texts], columns=["fingerprint", "digest", "sketch"])
 
     return of(text)
 
 
+def text_key(text: str) -> Column:
+    """Tells texts apart without keeping them."""
+    whole = F.coalesce(text, F.lit(""))
+    return F.struct(F.xxhash64(whole), F.length(whole))
+
+
+def band_keys(fingerprint: str) -> Column:
+    """A key for each of the :data:`BANDS` bands of a fingerprint."""
+    width = 2 * BAND_PLACES
+    return F.array(*[F.xxhash64(F.lit(i), F.substring(fingerprint, 1 + i * width, width)) for i in range(BANDS)])
+
+
 def shingle_sets(text: str | Column) -> Column:
     """A struct for each text: its distinct ``shingles`` and their ``digest``."""
 
@@ -152,6 +177,13 @@ def shingle_sets(text: str | Column) -> Column:
     return of(text)
 
 
+def most_differing_bits(similarity: float) -> int:
+    """How many bits of the sketches of two texts as similar as this may differ. Where a place
+    differs, its lowest bit does in half of all cases."""
+    rate = (1 - similarity) / 2
+    return int(HASHES * rate + MARGIN * (HASHES * rate * (1 - rate)) ** 0.5)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a``, ``b`` whose shingles have at least this Jaccard similarity."""
     for side in "ab":
@@ -160,42 +192,56 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.where(shared >= similarity * (sizes - shared)).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: float = 0.8, marked: DataFrame | None = None) -> DataFrame:
     """One row per document: ``doc_id`` and ``component_id``, the smallest ``doc_id`` of all documents
     linked to it by a Jaccard similarity of at least ``similarity``, directly or through others.
 
-    Texts with equal shingles enter the search once. In each group of texts with an equal band,
-    a few are compared with all others; then four times as many, and so on, but only with texts
-    that are not linked to them yet. A group of near copies is thus done after one round and
-    never written out as pairs, while no link between groups is missed.
+    Texts with equal shingles enter the search once. Texts with an equal band form a group, and each
+    text is first compared with one text only: of the first texts of its groups, that which it shares
+    most bands with. Most near copies are linked by that. Then the first text of each group is
+    compared with all others, then 32 times as many, and so on, but only with texts that aren't
+    linked to them yet. Sketches rule out unlike texts while the rows meet, so texts that share no
+    more than a common passage aren't written out as pairs, and neither is a group of near copies.
 
     Null texts count as empty ones, and texts without words are alike. Repeated rows give
     repeated rows. A null ``doc_id`` keeps its row; it names a component only if nothing else does.
+    ``marked`` holds ``doc_id``, ``text_key`` and the :func:`marks` of the same rows, if they are
+    stored already.
     """
     scratch = Scratch(docs.sparkSession, "minhash")
-    text_key = F.struct(F.xxhash64("text"), F.length("text"))
-    marked = scratch.save(docs.select("doc_id", text_key.alias("text_key"), banded("text").alias("found")).select("doc_id", "text_key", "found.*"), "marked")
-    unlike = scratch.save(marked.drop("doc_id").dropDuplicates(["digest"]), "distinct")
-    group = ["band", "key"]
-    members = unlike.select("digest", F.posexplode("bands").alias(*group))
-    shared = members.groupBy(*group).agg(F.count("*").alias("size")).where("size > 1")
-    members = scratch.save(members.join(shared, group), "members")
+    if marked is None:
+        marked = scratch.save(docs.select("doc_id", text_key("text").alias("text_key"), marks("text").alias("found")).select("doc_id", "text_key", "found.*"), "marked")
+    prints = scratch.save(marked.select("digest", "fingerprint", "sketch", "text_key").dropDuplicates(["digest"]), "distinct")
+    sketch = [F.col("sketch")[i].alias(name) for i, name in enumerate(("low", "high", "length"))]
+    members = prints.select("digest", *sketch, F.explode(band_keys("fingerprint")).alias("key"))
+    shared = members.groupBy("key").agg(F.count("*").alias("size"), F.min("digest").alias("first")).where("size > 1")
+    members = scratch.save(members.join(shared, "key"), "members")
     # Shingles take more room than texts, so only those of texts with a candidate are written.
-    sought = unlike.join(members, "digest", "left_semi").select("text_key")
-    texts = docs.select("text", text_key.alias("text_key")).join(sought, "text_key", "left_semi").dropDuplicates(["text_key"])
-    sets = scratch.save(texts.select(shingle_sets("text").alias("found")).select("found.*").dropDuplicates(["digest"]), "sets")
-    links = members.select(F.col("digest").alias("a"), F.col("digest").alias("b")).limit(0)
-    roots, compared, step = links.toDF("node", "root"), 0, 0
+    sought = prints.join(members, "digest", "left_semi").select("text_key")
+    texts = docs.select("text", text_key("text").alias("text_key")).join(sought, "text_key", "left_semi").dropDuplicates(["text_key"])
+    sets = scratch.save(texts.select(shingle_sets("text").alias("found")).select("found.*"), "sets")
+
+    likeliest = members.where("digest <> first").groupBy("digest", "first").count().groupBy("digest").agg(F.max_by("first", F.struct("count", "first")).alias("first"))
+    pairs = likeliest.select(F.least("digest", "first").alias("a"), F.greatest("digest", "first").alias("b"))
+    links = scratch.save(_similar(pairs.distinct(), sets, similarity), "links")
+    roots = connected_components(links, Scratch(docs.sparkSession, "minhash-links"))
+    differing = sum(F.bit_count(F.col(bits).bitwiseXOR(F.col(f"pivot_{bits}"))) for bits in ("low", "high"))
+    long_enough = F.least("length", "pivot_length") >= similarity * F.greatest("length", "pivot_length")
+    likely = (differing <= most_differing_bits(similarity)) & long_enough & (F.col("root") != F.col("pivot_root"))
+    blocks = F.ceil(F.col("size") / BLOCK)
+    compared, step = 0, 0
     while True:
-        placed = members.join(roots, members.digest == roots.node, "left").select(*group, "size", "digest", F.coalesce("root", "digest").alias("root"))
-        divided = placed.where(F.col("size") > compared).groupBy(*group).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        left = scratch.save(placed.join(divided.select(*group), group), f"left-{step}")
+        placed = members.where(F.col("size") > compared).join(roots, members.digest == roots.node, "left").select("key", "size", "digest", "low", "high", "length", F.coalesce("root", "digest").alias("root"))
+        divided = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+        left = scratch.save(placed.join(divided.select("key"), "key"), f"left-{step}")
         if left.isEmpty():
             break
-        upto = max(1, 4 * compared)
-        ranked = left.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy("digest"))).where(F.col("rank") <= upto)
-        pivots = ranked.where(F.col("rank") > compared).select(*group, F.col("digest").alias("pivot"), F.col("root").alias("pivot_root"))
-        pairs = left.join(pivots, group).where("root <> pivot_root").select(F.least("digest", "pivot").alias("a"), F.greatest("digest", "pivot").alias("b"))
+        upto = max(1, 32 * compared)
+        ranked = left.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("digest"))).where(F.col("rank") <= upto)
+        of_pivot = [F.col(c).alias(f"pivot_{c}") for c in ("digest", "root", "low", "high", "length")]
+        pivots = ranked.where(F.col("rank") > compared).select("key", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), *of_pivot)
+        near = left.withColumn("block", F.pmod(F.xxhash64("digest"), blocks)).join(pivots, ["key", "block"]).where(likely)
+        pairs = near.select(F.least("digest", "pivot_digest").alias("a"), F.greatest("digest", "pivot_digest").alias("b"))
         links = links.unionByName(scratch.save(_similar(pairs.distinct(), sets, similarity), f"links-{step}"))
         roots = connected_components(links, Scratch(docs.sparkSession, "minhash-links"))
         compared, step = upto, step + 1

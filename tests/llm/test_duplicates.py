@@ -115,6 +115,24 @@ def test_banded_search_equals_brute_force(make_docs, texts):
     assert [rows[i] for i in range(len(texts))] == root
 
 
+def test_large_groups_are_compared_in_blocks(make_docs, monkeypatch):
+    """Texts that share a long passage, in pairs of near copies: one group, few links."""
+    monkeypatch.setattr(minhash, "BLOCK", 7)
+    passage = " ".join(f"common{i}" for i in range(150))
+    texts = [f"{passage} " + " ".join(f"own{i // 2}x{j}" for j in range(100 + i % 2)) for i in range(80)]
+    rows = {r.doc_id: r.component_id for r in minhash.near_duplicates(make_docs(texts)).collect()}
+    assert rows == {i: i - i % 2 for i in range(80)}
+
+
+def test_sketches_of_similar_texts_differ_in_few_bits():
+    rng, most = random.Random(3), 0
+    for _ in range(300):
+        words = [str(rng.random()) for _ in range(1_125)]
+        one, other = (minhash._marks(" ".join(part))[2] for part in (words[:1_000], words[125:]))
+        most = max(most, int(np.bitwise_count((one ^ other)[:2].view("u8")).sum()))
+    assert most <= minhash.most_differing_bits(0.77)
+
+
 def test_next_text_crosses_ranges(make_docs, texts):
     rows = {r.doc_id: r for r in minhash.with_next_text(make_docs(texts), 7).collect()}
     assert len(rows) == len(texts)
