@@ -26,6 +26,7 @@ from salesmart.operators.curate import curate
 from salesmart.operators.mart import MART_COLUMNS, MART_TABLE
 from salesmart.operators.specs import ORDER_DATE_COLUMNS, SPECS
 from salesmart.plans.bronze import BRONZE, land_exports, landing_report
+from salesmart.plans.erasure import ERASED_TABLES, erase_persons
 from salesmart.plans.gold import GOLD, mart_from_silver, write_mart
 from salesmart.plans.pipeline import refresh_repeatedly, run_pipeline
 from salesmart.plans.silver import SILVER, curate_all, read_layer, refresh_report, refresh_silver, refresh_table
@@ -120,6 +121,18 @@ def rebuild_from_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     return rebuild_mart(warehouse)
 
 
+def erase_top_spenders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the layers behind the mart in a warehouse of their own, then erase the ten biggest
+    spenders of SP from them; rows before and after per table."""
+    warehouse = Warehouse(spark, f"{warehouse_root(spark)}-erased-{uuid.uuid4().hex}", in_catalog=False)
+    names = (*ERASED_TABLES, "shop_products")
+    land_exports(spark, source_dir, warehouse, names=names)
+    refresh_silver(warehouse, read_layer(warehouse, BRONZE, names))
+    write_mart(warehouse, mart_from_silver(read_layer(warehouse, SILVER, names)))
+    found = topk.top_spenders(warehouse.read(GOLD, MART_TABLE), "SP").select("customer_unique_id").collect()  # ten rows
+    return erase_persons(warehouse, spark.createDataFrame(found, "customer_unique_id string"))
+
+
 def _silver_job(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         warehouse = warehouse_for(spark)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import market, reports
+from salesmart.operators import comments, market, reports
 from salesmart.operators.mart import first_account_persons
 from salesmart.plans.jobs import build_customer_mart, silver_tables
 from salesmart.sources.exports import read_bronze
@@ -85,6 +85,10 @@ def nearest_seller(spark: SparkSession, source_dir: str) -> DataFrame:
     return market.nearest_seller(mart, s["shop_customers"], s["shop_order_items"], s["shop_products"], s["shop_sellers"], s["shop_geolocation"])
 
 
+def review_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    return comments.review_phrases(silver_tables(spark, source_dir)["shop_reviews"])
+
+
 def spend_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the customer mart, then add it up by city: its cities are read twice."""
     return market.spend_by_city(build_customer_mart(spark, source_dir), read_bronze(spark, source_dir, "shop_geolocation"))

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from salesmart.operators import audit, lines, market, mart, quality, reports, specs, topk
+from salesmart.operators import audit, comments, lines, market, mart, quality, reports, specs, topk
 from salesmart.plans import jobs, report_jobs
 
 from .conftest import duckdb_over
@@ -90,6 +90,7 @@ CASES = {
     "seller_delivery_times": (report_jobs.seller_delivery_times, market.SELLER_DELIVERY_TIMES_SQL),
     "delivery_promise": (report_jobs.delivery_promise, market.DELIVERY_PROMISE_SQL),
     "spend_by_city": (report_jobs.spend_by_city, market.SPEND_BY_CITY_SQL),
+    "review_phrases": (report_jobs.review_phrases, comments.REVIEW_PHRASES_SQL),
     "nearest_seller": (nearest_distances, market.NEAREST_SELLER_DISTANCE_SQL),
 }
 
@@ -102,6 +103,7 @@ ODD_CASES = [
     "payment_totals", "seller_sales", "category_sales_by_month", "customer_rfm", "customer_cohorts",
     "freight_by_route", "review_score_by_delay", "products_bought_together", "later_corrections",
     "price_history", "product_abc", "installment_mix", "seller_delivery_times", "delivery_promise", "spend_by_city", "nearest_seller",
+    "review_phrases",
 ]
 
 
