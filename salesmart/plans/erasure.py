@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from salesmart.operators.dedup import sent_if_few
 from salesmart.operators.mart import MART_TABLE, PERSON
 from salesmart.plans.bronze import BRONZE
 from salesmart.plans.gold import GOLD, mart_from_silver, write_mart
@@ -21,7 +22,7 @@ ERASURE_SCHEMA = "layer string, table_name string, rows_before bigint, rows_afte
 
 
 def _without(table: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    return table.join(values.select(column).distinct(), column, "left_anti").select(*table.columns)
+    return table.join(values, column, "left_anti").select(*table.columns)
 
 
 def erase_persons(warehouse: Warehouse, persons: DataFrame) -> DataFrame:
@@ -44,13 +45,17 @@ def erase_persons(warehouse: Warehouse, persons: DataFrame) -> DataFrame:
 
     before = sizes()
     bronze = read_layer(warehouse, BRONZE, ERASED_TABLES)
-    accounts = bronze["shop_customers"].join(persons.select(PERSON).distinct(), PERSON, "left_semi").select("customer_id")
-    orders = bronze["shop_orders"].join(accounts.distinct(), "customer_id", "left_semi").select("order_id")
-    left = {name: _without(bronze[name], "order_id", orders) for name in (*ORDER_PARTS, "shop_orders")}
-    left["shop_orders"] = _without(left["shop_orders"], "customer_id", accounts)
-    left["shop_customers"] = _without(_without(bronze["shop_customers"], PERSON, persons), "customer_id", accounts)
-    for name in ERASED_TABLES:
-        warehouse.replace(BRONZE, name, left[name])
+    # Usually few are erased: sent to the tables, they leave no table to be shuffled.
+    with (
+        sent_if_few(persons.select(PERSON).distinct()) as people,
+        sent_if_few(bronze["shop_customers"].join(people, PERSON, "left_semi").select("customer_id").distinct()) as accounts,
+        sent_if_few(bronze["shop_orders"].join(accounts, "customer_id", "left_semi").select("order_id").distinct()) as orders,
+    ):
+        left = {name: _without(bronze[name], "order_id", orders) for name in (*ORDER_PARTS, "shop_orders")}
+        left["shop_orders"] = _without(left["shop_orders"], "customer_id", accounts)
+        left["shop_customers"] = _without(_without(bronze["shop_customers"], PERSON, people), "customer_id", accounts)
+        for name in ERASED_TABLES:
+            warehouse.replace(BRONZE, name, left[name])
 
     refresh_silver(warehouse, read_layer(warehouse, BRONZE, ERASED_TABLES))
     write_mart(warehouse, mart_from_silver(read_layer(warehouse, SILVER, (*ERASED_TABLES, "shop_products"))))
