@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from salesmart.llm import packing, rans, token_lengths, token_store
+from salesmart.llm import tokens as tokens_module
 from salesmart.llm.storage import Scratch
-from salesmart.llm.tokens import word_cache
+from salesmart.llm.tokens import WordCache, word_cache
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 PIECES = ["the", "Sea", " ", "  ", "\n", "\t", ",", ".", "'s", "don't", "É", "é", "́", "İ", "ΣΑΣ", "\x1c", "\x85", " ", "<|endoftext|>", "7", "٣", "漢字", "😀", "_", "ß", "ǅ"]
@@ -26,6 +27,15 @@ def test_cached_words_give_the_tokenizers_ids(file, parts, tokenizers):
     assert np.frombuffer(cache.encode(text), "<u4").tolist() == cache.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_a_bounded_cache_keeps_common_words(tokenizers, monkeypatch):
+    monkeypatch.setattr(tokens_module, "CACHED_WORDS", 20)
+    cache = WordCache(f"{tokenizers}/byte_bpe_50k.json")
+    text = " ".join(f"sea {a}{b}" for a in "abcdefgh" for b in "mnopqrst") + " " + "x" * 500
+    assert np.frombuffer(cache.encode(text), "<u4").tolist() == cache.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(cache) + len(cache.older) <= 20  # one long text fills it no further
+    assert " sea" in cache and " am" not in {**cache, **cache.older}
+
+
 def plain_ids(path, texts, end):
     tokenizer = Tokenizer.from_file(path)
     return [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [end], "<u4") for t in texts]
