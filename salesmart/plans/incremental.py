@@ -7,14 +7,14 @@ taken over, with the days since their last purchase moved to the new reference d
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.timestamps import whole_days
-from salesmart.operators.curate import curate
+from salesmart.operators.curate import curated_for_writing
 from salesmart.operators.mart import MART_COLUMNS, MART_TABLE, PERSON, customer_mart, reference_date
 from salesmart.operators.specs import SPECS
 from salesmart.plans.gold import GOLD, write_mart
@@ -22,16 +22,23 @@ from salesmart.plans.silver import SILVER
 from salesmart.sources.warehouse import Warehouse
 
 MART_SOURCES = ("shop_orders", "shop_customers", "shop_order_items", "shop_products")
+Keep = Callable[[str, DataFrame], DataFrame]
 
 
-def _added(warehouse: Warehouse, name: str, delivery: DataFrame) -> tuple[DataFrame | None, DataFrame]:
-    """The stored silver table, if there is one, and the delivery's curated rows with new keys."""
-    curated = curate(delivery, SPECS[name])
-    if not warehouse.exists(SILVER, name):
-        return None, curated
-    stored = warehouse.read(SILVER, name)
-    same_key = reduce(lambda a, b: a & b, [curated[k].eqNullSafe(stored[k]) for k in SPECS[name].key])
-    return stored, curated.join(stored, same_key, "left_anti")
+def _added(warehouse: Warehouse, keep: Keep, name: str, delivery: DataFrame) -> tuple[DataFrame | None, DataFrame]:
+    """The stored silver table, if there is one, and the delivery's curated rows with new keys.
+
+    The new rows are written once with ``keep``, since the persons concerned, the mart and silver all
+    need them. Of the stored rows only the keys are compared.
+    """
+    key = SPECS[name].key
+    with curated_for_writing(delivery, SPECS[name]) as curated:
+        if not warehouse.exists(SILVER, name):
+            return None, keep(name, curated)
+        stored = warehouse.read(SILVER, name)
+        known = stored.select(*[F.col(k).alias(f"_stored_{k}") for k in key])
+        same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in key])
+        return stored, keep(name, curated.join(known, same_key, "left_anti"))
 
 
 def _persons_concerned(new: Mapping[str, DataFrame], silver: Mapping[str, DataFrame]) -> DataFrame:
@@ -52,12 +59,17 @@ def add_delivery(warehouse: Warehouse, delivery: Mapping[str, DataFrame]) -> Dat
     after it: a run that stops anywhere leaves whole tables, and the same delivery given again
     completes them. Giving a delivery twice has no further effect.
     """
-    parts = {name: _added(warehouse, name, delivery[name]) for name in MART_SOURCES}
+    with warehouse.temporary() as keep:
+        return _add(warehouse, keep, delivery)
+
+
+def _add(warehouse: Warehouse, keep: Keep, delivery: Mapping[str, DataFrame]) -> DataFrame:
+    parts = {name: _added(warehouse, keep, name, delivery[name]) for name in MART_SOURCES}
     new = {name: rows for name, (_, rows) in parts.items()}
     silver = {name: rows if stored is None else stored.unionByName(rows) for name, (stored, rows) in parts.items()}
     customers = silver["shop_customers"]
     if warehouse.exists(GOLD, MART_TABLE):
-        concerned, stored = _persons_concerned(new, silver), warehouse.read(GOLD, MART_TABLE)
+        concerned, stored = keep("persons", _persons_concerned(new, silver)), warehouse.read(GOLD, MART_TABLE)
         days = whole_days(F.col("data_ultima_compra"), F.col("reference_date")).alias("dias_desde_ultima_compra")
         others = stored.join(concerned, PERSON, "left_anti").crossJoin(F.broadcast(reference_date(silver["shop_orders"])))  # one row
         kept = others.select(*[days if c == "dias_desde_ultima_compra" else F.col(c) for c in MART_COLUMNS])

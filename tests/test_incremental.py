@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,3 +37,22 @@ def test_the_mart_after_every_delivery_is_that_of_all_rows_so_far(spark, data_di
         so_far = {n: t.where(F.col("line_no") <= upto[n] * last[n]) for n, t in bronze.items()}
         assert sorted(map(str, found.collect())) == whole_mart(so_far)
     assert sorted(map(str, add_delivery(warehouse, part).collect())) == whole_mart(bronze)
+
+
+def test_new_rows_are_found_once_and_not_left_behind(spark, data_dir, warehouse_root, monkeypatch):
+    warehouse, plans = Warehouse(spark, warehouse_root, in_catalog=False), []
+    bronze = {name: read_bronze(spark, f"{data_dir}/odd", name) for name in MART_SOURCES}
+    replace = Warehouse.replace
+
+    def noted(self, layer, name, df, **options):
+        if layer == "silver":
+            plans.append(df._jdf.queryExecution().analyzed().toString())
+        return replace(self, layer, name, df, **options)
+
+    monkeypatch.setattr(Warehouse, "replace", noted)
+    for _ in range(2):
+        add_delivery(warehouse, bronze)
+    assert len(plans) == 2 * len(MART_SOURCES)
+    assert not any("Join" in plan or "Window" in plan for plan in plans)  # silver takes rows over as stored
+    root = pathlib.Path(warehouse_root)
+    assert not [path for path in root.parent.glob(f"{root.name}-*/**/*.parquet")]
