@@ -9,7 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from salesmart.llm.token_alignment import align
+from salesmart.llm.token_alignment import PairedTokens, align
 from salesmart.llm.tokens import BYTE_CHARACTERS
 
 
@@ -79,3 +79,13 @@ def test_rows_without_ids_or_tokens(make_docs, tokenizers):
     assert align(make_docs([]), *paths).count() == 0
     rows = align(make_docs([None, "", "one two"], [None, 1, None]), *paths).collect()
     assert sorted((row["doc_id"] or -1, row["n_a"], row["groups_sha256"] == "") for row in rows) == [(-1, 0, True), (-1, 2, False), (1, 0, True)]
+
+
+def test_tokenizers_get_few_new_chunks_at_once(tokenizers, monkeypatch):
+    tokens = PairedTokens(f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model")
+    sizes, learn = [], tokens._learn
+    monkeypatch.setattr(tokens, "_learn", lambda chunks: (sizes.append(len(chunks)), learn(chunks)))
+    letters = "abcdefghijklmnopqr"
+    found = list(tokens.encode([" ".join(f"{a}{b}{c}" for a in letters for b in letters for c in letters)]))
+    assert len(found[0][0]) >= len(letters) ** 3 == sum(sizes)
+    assert max(sizes) <= 2_000
