@@ -36,6 +36,20 @@ def test_a_bounded_cache_keeps_common_words(tokenizers, monkeypatch):
     assert " sea" in cache and " am" not in {**cache, **cache.older}
 
 
+def test_capitals_share_a_words_entry_where_the_vocabulary_has_none(tokenizers):
+    new = []
+
+    class Watched(WordCache):
+        def __missing__(self, word):
+            new.append(word)
+            return super().__missing__(word)
+
+    cache = Watched(f"{tokenizers}/{FILES[0]}")
+    text = "Sea SEA sea Sea SEA"
+    assert np.frombuffer(cache.encode(text), "<u4").tolist() == cache.tokenizer.encode(text, add_special_tokens=False).ids
+    assert new == ["sea"]
+
+
 def plain_ids(path, texts, end):
     tokenizer = Tokenizer.from_file(path)
     return [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [end], "<u4") for t in texts]
