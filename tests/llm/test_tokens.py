@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 
 import numpy as np
@@ -50,6 +51,14 @@ def test_capitals_share_a_words_entry_where_the_vocabulary_has_none(tokenizers):
     assert new == ["sea"]
 
 
+def test_plain_words_are_found_as_the_general_pattern_finds_them():
+    text = "The sea,  wide\n and\tquiet \x1c stone \x1cmer über. 7 - end "
+    pattern = tokens_module._WORD_WITH_SPACE
+    plain, general = pattern.pattern.split("|", 1)
+    assert re.findall(plain, " river. stone,") == [" river.", " stone,"]
+    assert pattern.findall(text) == re.findall(general, text)
+
+
 def plain_ids(path, texts, end):
     tokenizer = Tokenizer.from_file(path)
     return [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [end], "<u4") for t in texts]
