@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from salesmart.llm import jobs, minhash, repeated_text, simhash
 from salesmart.llm.components import connected_components
@@ -176,3 +178,18 @@ def test_fingerprints_name_the_group_of_near_duplicates(spark, make_docs, tmp_pa
     make_docs(texts, [5, 6, 7, None]).write.parquet(str(tmp_path / "documents.parquet"))
     rows = jobs.document_fingerprints(spark, str(tmp_path)).collect()
     assert len(rows) == 4 and {r.doc_id: r.component_id for r in rows} == {5: 5, 6: 6, 7: 5, None: None}
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "shuffle_" in name}
+
+    before = shuffled()
+    counted = spark.range(10_000).groupBy((F.col("id") % 100).alias("key")).count()
+    saved = Scratch(spark, "test").save(counted, "counted")
+    stop = time.monotonic() + 20  # files are removed in the background
+    while (left := shuffled() - before) and time.monotonic() < stop:
+        time.sleep(0.2)
+    assert not left
+    assert saved.count() == 100
