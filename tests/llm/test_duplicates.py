@@ -135,6 +135,25 @@ def test_sketches_of_similar_texts_differ_in_few_bits():
     assert most <= minhash.most_differing_bits(0.77)
 
 
+def test_sketches_tell_texts_just_below_the_limit_apart(spark):
+    """Otherwise a large group of such texts would be written out as pairs."""
+    rng, rows = random.Random(4), []
+    for _ in range(60):
+        words = [str(rng.random()) for _ in range(360)]
+        for apart in (30, 55):  # similarities of 0.83 and 0.69
+            one, other = (minhash._marks(" ".join(part))[2].tolist() for part in (words[: 360 - apart], words[apart:]))
+            rows.append((apart, one, other))
+    found = spark.createDataFrame(rows, "apart int, one array<long>, other array<long>").where(minhash._likely("one", "other", 0.8))
+    assert {r.apart: r["count"] for r in found.groupBy("apart").count().collect()} == {30: 60}
+
+
+@pytest.mark.parametrize("turns", [1, 3, 50])
+def test_next_texts_in_turns_give_every_row_once(make_docs, texts, turns):
+    parts = [part.collect() for part in minhash.next_texts_in_turns(make_docs(texts), 7, turns)]
+    assert turns == 1 or len(parts) > 1
+    assert sorted((r.doc_id, r.next_text) for part in parts for r in part) == [(i, texts[i - 1] or "") for i in range(len(texts))]
+
+
 def test_next_text_crosses_ranges(make_docs, texts):
     rows = {r.doc_id: r for r in minhash.with_next_text(make_docs(texts), 7).collect()}
     assert len(rows) == len(texts)
